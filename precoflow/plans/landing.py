@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 
 from precoflow.session import new_work_path, read_table
 from precoflow.sources.lines import (
-    BOM, PRICE_COLUMNS, PRICE_HEADER, drop_header_rows, drop_short_rows, named_scan, positional_scan,
+    BOM, PRICE_COLUMNS, PRICE_HEADER, PRICE_HEADER_LABELS, drop_header_rows, drop_short_rows, named_scan,
+    positional_scan,
 )
 
-# All-string schema of a landed price file, bound by the header's names.
-PRICE_FILE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PRICE_COLUMNS])
+# All-string schema of a landed price file, named by its header labels.
+PRICE_FILE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PRICE_HEADER_LABELS])
 
 
 def read_price_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
@@ -22,9 +23,9 @@ def read_price_files(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     Fields are bound to an explicit all-string schema (no inference pass);
     ``enforceSchema=False`` makes a file whose header disagrees fail instead of
     being misread; ``escape='"'`` reads doubled quotes the way the files write
-    them. ``file_name`` is the source file's name.
+    them. Columns get the library's names; ``file_name`` is the source file's name.
     """
-    return (
+    raw = (
         spark.read.schema(PRICE_FILE_SCHEMA)
         .option("header", True)
         .option("sep", ";")
@@ -34,8 +35,9 @@ def read_price_files(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
         .option("encoding", encoding)
         .option("pathGlobFilter", "*.[cC][sS][vV]")
         .csv(path)
-        .withColumn("file_name", F.col("_metadata.file_name"))
     )
+    named = [F.col(f"`{label}`").alias(name) for label, name in zip(PRICE_HEADER_LABELS, PRICE_COLUMNS)]
+    return raw.select(*named, F.col("_metadata.file_name").alias("file_name"))
 
 
 def bulk_load(lines: DataFrame, table_path: str) -> DataFrame:
