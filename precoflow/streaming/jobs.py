@@ -33,7 +33,7 @@ def run_streaming_state_family_mean(spark: SparkSession, data_dir: str) -> DataF
     work = new_work_path(spark, "stream-family-mean")
     result = f"{work}/result"
     _run_twice(lambda: P.start_state_family_mean(_table_stream(spark, data_dir, "price_lines"), result, f"{work}/ckpt"))
-    if not P._exists(spark, result):
+    if not P.path_exists(spark, result):
         return spark.createDataFrame([], "key string, n bigint, mean_text string")
     return spark.read.parquet(result)
 

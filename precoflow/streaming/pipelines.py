@@ -4,6 +4,8 @@ and stopping, which suits scheduled runs."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -89,39 +91,57 @@ def start_zip_expand(
     return _start(writer, checkpoint, trigger)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` under ``path``, if any."""
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
+def _batch_name(tag: str, batch_id: int) -> str:
+    return f"{tag}-{batch_id:012d}"
+
+
+def _batch_folder(path: str, tag: str, batch_id: int) -> str:
+    return f"{path}/batch={_batch_name(tag, batch_id)}"
 
 
-def _batch_folder(path: str, batch_id: int) -> str:
-    return f"{path}/batch_id={batch_id}"
+def run_tag(checkpoint: str) -> str:
+    """A short name stable across restarts of the query using ``checkpoint``;
+    batch folders carry it so that a query with a fresh checkpoint never
+    overwrites another's batches."""
+    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+
+
+def _other_batches(spark: SparkSession, path: str, own: str) -> DataFrame | None:
+    """Rows of every batch folder under ``path`` except ``own``, if any.
+
+    A batch replayed after a failure rewrites its own folder, so it must not
+    count its own earlier attempt as already done."""
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.option("basePath", path).parquet(path)
+    return rows.where(F.col("batch") != own).drop("batch")
 
 
-def ingest_batch(table_path: str, files_path: str):
+def ingest_batch(table_path: str, files_path: str, tag: str):
     """foreachBatch body of the incremental ingest: parse the batch's lines of
     files not taken in before and write them, with the file list, into
-    folders named by the batch id."""
+    folders named by the batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        own = _batch_name(tag, batch_id)
         lines = batch.dropDuplicates(["file_name", "line_no"])
-        seen = _earlier(spark, files_path, batch_id)
+        seen = _other_batches(spark, files_path, own)
         if seen is not None:
             lines = lines.join(seen, "file_name", "left_anti")
         lines = lines.persist()
         try:
-            named_scan(lines).write.mode("overwrite").parquet(_batch_folder(table_path, batch_id))
-            lines.select("file_name").distinct().write.mode("overwrite").parquet(_batch_folder(files_path, batch_id))
+            named_scan(lines).write.mode("overwrite").parquet(_batch_folder(table_path, tag, batch_id))
+            lines.select("file_name").distinct().write.mode("overwrite").parquet(
+                _batch_folder(files_path, tag, batch_id)
+            )
         finally:
             lines.unpersist()
 
@@ -134,32 +154,42 @@ def start_incremental_ingest(
     """Take landed price lines into a stored price table, each landed file
     once: the file source reads each landed file once per checkpoint, and the
     stored file list keeps a file delivered again (or a rerun with a fresh
-    checkpoint) from adding rows."""
-    writer = lines_stream.writeStream.foreachBatch(ingest_batch(table_path, files_path))
+    checkpoint) from adding rows. One writer per table at a time."""
+    writer = lines_stream.writeStream.foreachBatch(ingest_batch(table_path, files_path, run_tag(checkpoint)))
     return _start(writer, checkpoint, trigger)
 
 
-def new_files_batch(result_path: str, history_path: str):
+def new_files_batch(result_path: str, history_path: str, tag: str):
     """foreachBatch body of the folder watch: new files of the batch's
-    snapshots, against each dir's latest earlier snapshot seen before."""
+    snapshots, against each dir's latest earlier snapshot seen before.
+    Snapshots already in the history (delivered again) are skipped."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = listings.distinct_listing(batch).select("dir", "snapshot", "path").persist()
+        own = _batch_name(tag, batch_id)
+        current = listings.distinct_listing(batch).select("dir", "snapshot", "path")
+        history = _other_batches(spark, history_path, own)
+        if history is not None:
+            done = history.select("dir", "snapshot").distinct()
+            current = current.join(done, ["dir", "snapshot"], "left_anti")
+        current = current.persist()
         try:
-            history = _earlier(spark, history_path, batch_id)
             combined = current
             if history is not None:
-                dirs = current.select("dir").distinct()
-                known = history.join(dirs, "dir", "left_semi")
+                first = current.groupBy("dir").agg(F.min("snapshot").alias("_first"))
+                known = history.join(first, "dir").where(F.col("snapshot") < F.col("_first")).drop("_first")
                 last = known.groupBy("dir").agg(F.max("snapshot").alias("snapshot"))
                 combined = known.join(last, ["dir", "snapshot"], "left_semi").unionByName(current)
-            fresh = listings.new_files(combined.withColumn("length", F.lit(None).cast("bigint")).withColumn(
-                "modified", F.lit(None).cast("timestamp")
-            ))
+            fresh = listings.new_files(
+                combined.withColumn("length", F.lit(None).cast("bigint")).withColumn(
+                    "modified", F.lit(None).cast("timestamp")
+                )
+            )
             out = fresh.join(current.select("dir", "snapshot").distinct(), ["dir", "snapshot"], "left_semi")
-            out.select("dir", "snapshot", "path").write.mode("overwrite").parquet(_batch_folder(result_path, batch_id))
-            current.write.mode("overwrite").parquet(_batch_folder(history_path, batch_id))
+            out.select("dir", "snapshot", "path").write.mode("overwrite").parquet(
+                _batch_folder(result_path, tag, batch_id)
+            )
+            current.write.mode("overwrite").parquet(_batch_folder(history_path, tag, batch_id))
         finally:
             current.unpersist()
 
@@ -171,5 +201,5 @@ def start_new_files_watch(
 ) -> StreamingQuery:
     """Emit each newly finished file once as listing snapshots stream in
     (each (dir, snapshot) arriving whole, after the dir's earlier ones)."""
-    writer = listing_stream.writeStream.foreachBatch(new_files_batch(result_path, history_path))
+    writer = listing_stream.writeStream.foreachBatch(new_files_batch(result_path, history_path, run_tag(checkpoint)))
     return _start(writer, checkpoint, trigger)
