@@ -25,8 +25,10 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Characters removed by an outer-whitespace strip (space, tab, LF, CR, FF, VT).
 OUTER_WHITESPACE = " \t\n\r\f\u000b"
 
-# The currency profile deletes these everywhere in the text.
-CURRENCY_JUNK = r"R\$|\s"
+# The currency profile deletes every "R$" and every whitespace character
+# (space, tab, LF, VT, FF, CR) in the text.
+CURRENCY_SIGN = "R$"
+INNER_WHITESPACE = " \t\n\u000b\f\r"
 
 _DMY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -49,7 +51,10 @@ def parse_number(text: Column | str) -> Column:
 
 def currency_price(raw: Column | str) -> Column:
     """Report-path price: drop ``R$`` and all whitespace, decimal comma to dot, parse."""
-    cleaned = F.translate(F.regexp_replace(_col(raw), CURRENCY_JUNK, ""), ",", ".")
+    # A literal replace then a character deletion: the same single left-to-right
+    # pass as the pattern R\$|\s, without a regular expression per row.
+    no_sign = F.replace(_col(raw), F.lit(CURRENCY_SIGN), F.lit(""))
+    cleaned = F.translate(F.translate(no_sign, INNER_WHITESPACE, ""), ",", ".")
     return parse_number(cleaned)
 
 
