@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precoflow.functions.prices import plain_price, strip_outer_whitespace
-from precoflow.functions.text import two_decimals
 from precoflow.operators.partial_means import keyed_partials, merge_partial_means
 from precoflow.session import new_work_path, read_table
 from precoflow.sources.lines import (

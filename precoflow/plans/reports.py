@@ -303,8 +303,10 @@ def _runner(fn, **kw):
 
 
 run_product_price_stats = _runner(product_price_stats)
-# A million-cell sketch keeps the median rank within n/10000 at every size tested.
-run_product_price_stats_approx = _runner(product_price_stats_approx, accuracy=1_000_000)
+# Spark's sketch can miss its nominal n/accuracy rank bound by one rank on groups
+# of a few thousand prices; ten times the nominal accuracy keeps the median
+# within n/10000 with room to spare.
+run_product_price_stats_approx = _runner(product_price_stats_approx, accuracy=100_000)
 run_product_price_stats_by_state = _runner(product_price_stats_by_state)
 run_top_stations = _runner(top_stations)
 run_top_state_product = _runner(top_state_product)

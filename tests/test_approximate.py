@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Window
+import pytest
 from pyspark.sql import functions as F
 
 from precoflow.plans import reports
@@ -33,8 +33,9 @@ def test_approx_distinct_within_five_percent(spark, data_root):
         assert (approx == 0) == (n == 0)
 
 
-def test_quartile_sketch_within_rank_bound(spark, data_root):
-    quotes = spark.read.parquet(f"{data_root}/sf0.01/fuel_quotes.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quartile_sketch_within_rank_bound(spark, data_root, folder):
+    quotes = spark.read.parquet(f"{data_root}/{folder}/fuel_quotes.parquet")
     got = reports.state_product_quantiles_approx(quotes, accuracy=100_000).collect()
     rows = fuels(quotes).where(F.col("price").isNotNull())
     values = {(r.state, r.product): r.v for r in _ranks(rows, ["state", "product"]).collect()}
@@ -48,9 +49,10 @@ def test_quartile_sketch_within_rank_bound(spark, data_root):
             assert lo - len(v) / 1000 <= target <= hi + len(v) / 1000
 
 
-def test_median_sketch_within_rank_bound(spark, data_root):
-    quotes = spark.read.parquet(f"{data_root}/sf0.1/fuel_quotes.parquet")
-    got = reports.product_price_stats_approx(quotes, accuracy=1_000_000).collect()
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_median_sketch_within_rank_bound(spark, data_root, folder):
+    quotes = spark.read.parquet(f"{data_root}/{folder}/fuel_quotes.parquet")
+    got = reports.product_price_stats_approx(quotes, accuracy=100_000).collect()
     rows = fuels(quotes).where(F.col("price").isNotNull())
     values = {r.product: r.v for r in _ranks(rows, ["product"]).collect()}
     for r in got:

@@ -1,7 +1,6 @@
 """Price, date, partial-line and file-name rules on small cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from precoflow.functions.prices import collection_date, currency_price, plain_price
 from precoflow.functions.text import canonical_stem_text, file_extension, path_stem, two_decimals
