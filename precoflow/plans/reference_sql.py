@@ -511,6 +511,33 @@ SELECT product, count(*) AS quotes, count(price) AS priced, avg(price) AS mean_p
        stddev_samp(price) AS stddev_price
 FROM priced WHERE product IN {MAIN_FUELS} GROUP BY product"""
 
+SQL["brand_unbranded_gap"] = f"""
+WITH {PRICED_QUOTES.strip()}
+SELECT state, product,
+  count_if(brand <> 'BRANCA') AS branded_quotes, avg(price) FILTER (WHERE brand <> 'BRANCA') AS branded_mean,
+  count_if(brand = 'BRANCA') AS unbranded_quotes, avg(price) FILTER (WHERE brand = 'BRANCA') AS unbranded_mean,
+  avg(price) FILTER (WHERE brand <> 'BRANCA') - avg(price) FILTER (WHERE brand = 'BRANCA') AS gap
+FROM priced
+WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND brand IS NOT NULL
+GROUP BY state, product"""
+
+SQL["price_outlier_quotes"] = f"""
+WITH {PRICED_QUOTES.strip()},
+r AS (SELECT * FROM priced WHERE product IN {MAIN_FUELS} AND price IS NOT NULL),
+m AS (SELECT state, product, quantile_disc(price, 0.5) AS median_price FROM r GROUP BY state, product),
+d AS (
+  SELECT r.*, m.median_price, abs(r.price - m.median_price) AS deviation
+  FROM r JOIN m ON r.state IS NOT DISTINCT FROM m.state AND r.product = m.product
+),
+a AS (SELECT state, product, quantile_disc(deviation, 0.5) AS mad FROM d GROUP BY state, product),
+s AS (
+  SELECT d.*, a.mad, d.deviation / greatest(a.mad, 0.01) AS score
+  FROM d JOIN a ON d.state IS NOT DISTINCT FROM a.state AND d.product = a.product
+)
+SELECT source_file, station_tax_id, state, city, product, collected_on, price_raw, price,
+       median_price, mad, score
+FROM s WHERE score > 5"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""

@@ -332,3 +332,26 @@ run_state_ranking_by_product = _runner(state_ranking_by_product)
 run_approx_distinct_stations = _runner(approx_distinct_stations)
 run_state_product_quantiles_approx = _runner(state_product_quantiles_approx, accuracy=100_000)
 run_fuel_report_suite = _runner(fuel_report_suite)
+
+
+# Brand name the survey gives unbranded (independent) stations.
+UNBRANDED = "BRANCA"
+
+
+def brand_unbranded_gap(quotes: DataFrame, products=MAIN_FUELS, unbranded: str = UNBRANDED) -> DataFrame:
+    """Per (state, fuel): priced rows and mean price of branded stations and of
+    unbranded ones, and the gap between the two means (branded minus
+    unbranded; null when either side has no price). Rows without a brand are
+    left out. One aggregation with conditional averages."""
+    rows = fuels(quotes, products).where(F.col("price").isNotNull() & F.col("brand").isNotNull())
+    branded = F.col("brand") != unbranded
+    out = rows.groupBy("state", "product").agg(
+        F.count_if(branded).alias("branded_quotes"),
+        F.avg(F.when(branded, F.col("price"))).alias("branded_mean"),
+        F.count_if(~branded).alias("unbranded_quotes"),
+        F.avg(F.when(~branded, F.col("price"))).alias("unbranded_mean"),
+    )
+    return out.withColumn("gap", F.col("branded_mean") - F.col("unbranded_mean"))
+
+
+run_brand_unbranded_gap = _runner(brand_unbranded_gap)

@@ -3,7 +3,7 @@ regular tables and on the small copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from precoflow.plans import audits, family_means, folder_jobs, landing, quotes, reports, series
+from precoflow.plans import audits, family_means, folder_jobs, landing, outliers, quotes, reports, series
 from precoflow.plans.reference_sql import reference_sql
 from precoflow.streaming import jobs as streaming_jobs
 from tests.compare import diff, duckdb_rows
@@ -64,6 +64,8 @@ JOBS = {
     "streaming_state_family_mean": streaming_jobs.run_streaming_state_family_mean,
     "streaming_new_files": streaming_jobs.run_streaming_new_files,
     "incremental_ingest": streaming_jobs.run_incremental_ingest,
+    "brand_unbranded_gap": reports.run_brand_unbranded_gap,
+    "price_outlier_quotes": outliers.run_price_outlier_quotes,
 }
 
 
