@@ -8,8 +8,10 @@ any number of folders at once.
 
 Every window is keyed by a folder's *distinct snapshots* or by one path's
 history, never by a whole folder, so a folder holding a third of all rows
-does not become one task. Joins against the small snapshot index are left to
-adaptive execution, which broadcasts it when its measured size allows.
+does not become one task. The listing is shuffled once, by (dir, path): that
+partitioning serves the de-duplication, the per-path window and the final
+per-path aggregation alike. The snapshot index (one row per folder and
+snapshot) is joined by broadcast when its counted size allows.
 """
 
 from __future__ import annotations
@@ -17,12 +19,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from precoflow.operators.joins import join_small
+
 PARTIAL_SUFFIX = ".crdownload"
 
 
 def distinct_listing(listing: DataFrame) -> DataFrame:
-    """One row per (dir, snapshot, path): repeated listing rows count once."""
-    return listing.dropDuplicates(["dir", "snapshot", "path"])
+    """One row per (dir, snapshot, path): repeated listing rows count once.
+    Rows are hash-partitioned by (dir, path), which later per-path windows and
+    aggregations reuse without another shuffle."""
+    return listing.repartition("dir", "path").dropDuplicates(["dir", "snapshot", "path"])
 
 
 def snapshot_index(listing: DataFrame) -> DataFrame:
@@ -39,7 +45,7 @@ def with_previous_listing(listing: DataFrame) -> DataFrame:
     snapshot exactly when ``last_seen`` differs from ``prev``."""
     rows = distinct_listing(listing)
     per_path = Window.partitionBy("dir", "path").orderBy("snapshot")
-    return rows.join(snapshot_index(rows), ["dir", "snapshot"]).withColumn(
+    return join_small(rows, snapshot_index(listing), ["dir", "snapshot"]).withColumn(
         "last_seen", F.lag("snapshot").over(per_path)
     )
 
@@ -90,7 +96,7 @@ def settled_files(listing: DataFrame) -> DataFrame:
 
 def partial_counts(listing: DataFrame) -> DataFrame:
     """Per (dir, snapshot): distinct partial downloads listed there."""
-    rows = distinct_listing(listing)
+    rows = listing.dropDuplicates(["dir", "snapshot", "path"])
     return rows.groupBy("dir", "snapshot").agg(
         F.count_if(F.col("path").endswith(PARTIAL_SUFFIX)).alias("partial_files")
     )

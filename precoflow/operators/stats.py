@@ -19,20 +19,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """Rows (or summed ``weight``) per (group, value) as ``_c``: the compact
+    form every exact statistic here is computed from."""
+    count = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    return df.groupBy(*keys, value).agg(count.alias("_c"))
+
+
 def exact_distribution(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
     quantiles: Mapping[str, float] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group of ``keys``: ``rows`` (all rows, null values included), ``n``
     (non-null values), ``mean``, ``stddev`` (sample, null below two values),
     ``min``, ``max`` and, for each ``name -> q``, the value at 1-based rank
-    ``ceil(q * n)`` in ascending order (``0.5`` is the lower median)."""
+    ``ceil(q * n)`` in ascending order (``0.5`` is the lower median).
+
+    With ``weight``, each input row stands for that many rows (for instance a
+    table already counted per value)."""
     keys = list(keys)
     quantiles = dict(quantiles or {})
     v = F.col(value)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = value_counts(df, keys, value, weight)
     present = F.when(v.isNotNull(), F.col("_c")).otherwise(F.lit(0))
     group = Window.partitionBy(*keys)
     running = group.orderBy(v.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -2,10 +2,11 @@
 absolute deviations (MAD), the robust way to catch typing slips such as
 59,90 for 5,99 or a price entered per m3 instead of per litre.
 
-Both medians come from the exact distributed operator, so no group is
-gathered; the per-group tables (one row per state and fuel) are joined back
-with null-safe keys, which adaptive execution broadcasts once their size is
-known.
+Both medians are computed from the quotes counted per (group, price), never
+from the quotes themselves: the deviation of every distinct price from its
+group's median, weighted by how often the price occurs, has the same median
+as the deviations of all quotes. The quotes are then read once more and
+joined with the per-group table (median and MAD), broadcast when small.
 """
 
 from __future__ import annotations
@@ -13,17 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precoflow.operators.stats import exact_distribution
+from precoflow.operators.joins import join_small, null_safe_join
+from precoflow.operators.stats import exact_distribution, value_counts
 from precoflow.plans.quotes import MAIN_FUELS, fuels, read_quotes
 
 # Price resolution of the survey: a MAD below one cent counts as one cent.
 MIN_MAD = 0.01
 
 
-def _join_groups(rows: DataFrame, groups: DataFrame, keys) -> DataFrame:
-    cond = [rows[k].eqNullSafe(groups[k]) for k in keys]
-    extra = [c for c in groups.columns if c not in keys]
-    return rows.join(groups, cond, "inner").select(rows["*"], *[groups[c] for c in extra])
+def group_median_mad(rows: DataFrame, keys, value: str = "price") -> DataFrame:
+    """Per group: the lower median of ``value`` and the lower median of the
+    absolute deviations from it (MAD)."""
+    keys = list(keys)
+    counts = value_counts(rows.where(F.col(value).isNotNull()), keys, value)
+    medians = exact_distribution(counts, keys, value, {"median_price": 0.5}, weight="_c").select(
+        *keys, "median_price"
+    )
+    deviations = null_safe_join(counts, medians, keys).select(
+        *keys, F.abs(F.col(value) - F.col("median_price")).alias("deviation"), F.col("_c").alias("_w")
+    )
+    mads = exact_distribution(deviations, keys, "deviation", {"mad": 0.5}, weight="_w").select(*keys, "mad")
+    return null_safe_join(medians, mads, keys)
 
 
 def price_outlier_quotes(
@@ -34,11 +45,9 @@ def price_outlier_quotes(
     quote's score (deviation over MAD, the MAD floored at one cent)."""
     keys = list(keys)
     rows = fuels(quotes, products).where(F.col("price").isNotNull())
-    medians = exact_distribution(rows, keys, "price", {"median_price": 0.5}).select(*keys, "median_price")
-    dev = _join_groups(rows, medians, keys).withColumn("deviation", F.abs(F.col("price") - F.col("median_price")))
-    mads = exact_distribution(dev, keys, "deviation", {"mad": 0.5}).select(*keys, "mad")
-    scored = _join_groups(dev, mads, keys).withColumn(
-        "score", F.col("deviation") / F.greatest(F.col("mad"), F.lit(MIN_MAD))
+    stats = group_median_mad(rows, keys)
+    scored = join_small(rows, stats, keys).withColumn(
+        "score", F.abs(F.col("price") - F.col("median_price")) / F.greatest(F.col("mad"), F.lit(MIN_MAD))
     )
     return scored.where(F.col("score") > threshold).select(
         "source_file", "station_tax_id", "state", "city", "product", "collected_on", "price_raw", "price",
