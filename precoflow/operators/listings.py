@@ -8,10 +8,11 @@ any number of folders at once.
 
 Every window is keyed by a folder's *distinct snapshots* or by one path's
 history, never by a whole folder, so a folder holding a third of all rows
-does not become one task. The listing is shuffled once, by (dir, path): that
-partitioning serves the de-duplication, the per-path window and the final
-per-path aggregation alike. The snapshot index (one row per folder and
-snapshot) is joined by broadcast when its counted size allows.
+does not become one task. Repeated listing rows are dropped with map-side
+partial aggregation before any shuffle, so even a row copied a million times
+costs one record per task. The snapshot index (one row per folder and
+snapshot) is joined by broadcast when its counted size allows, so the listing
+itself is shuffled only for de-duplication and for the per-path window.
 """
 
 from __future__ import annotations
@@ -25,10 +26,8 @@ PARTIAL_SUFFIX = ".crdownload"
 
 
 def distinct_listing(listing: DataFrame) -> DataFrame:
-    """One row per (dir, snapshot, path): repeated listing rows count once.
-    Rows are hash-partitioned by (dir, path), which later per-path windows and
-    aggregations reuse without another shuffle."""
-    return listing.repartition("dir", "path").dropDuplicates(["dir", "snapshot", "path"])
+    """One row per (dir, snapshot, path): repeated listing rows count once."""
+    return listing.dropDuplicates(["dir", "snapshot", "path"])
 
 
 def snapshot_index(listing: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def settled_files(listing: DataFrame) -> DataFrame:
 
 def partial_counts(listing: DataFrame) -> DataFrame:
     """Per (dir, snapshot): distinct partial downloads listed there."""
-    rows = listing.dropDuplicates(["dir", "snapshot", "path"])
+    rows = distinct_listing(listing)
     return rows.groupBy("dir", "snapshot").agg(
         F.count_if(F.col("path").endswith(PARTIAL_SUFFIX)).alias("partial_files")
     )
