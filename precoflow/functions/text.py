@@ -34,12 +34,17 @@ def split_fields(line: Column | str) -> Column:
     """Split a ';'-separated line into its fields, honouring double quotes.
 
     Returns ``array<string>``; an empty line gives an empty array, and empty
-    fields are empty strings. Runs as one codegen'd expression, no Python.
+    fields are empty strings. Lines without a quote (nearly all) take a plain
+    split on ';'; only quoted lines pay for the field-by-field pattern.
     """
     ln = _col(line)
     raw = F.regexp_extract_all(F.concat(F.lit(";"), ln), F.lit(_FIELD), 1)
-    parts = F.transform(raw, lambda f: F.when(f.startswith('"'), _unquote(f)).otherwise(f))
-    return F.when(ln == "", F.array().cast("array<string>")).otherwise(parts)
+    quoted = F.transform(raw, lambda f: F.when(f.startswith('"'), _unquote(f)).otherwise(f))
+    return (
+        F.when(ln == "", F.array().cast("array<string>"))
+        .when(~ln.contains('"'), F.split(ln, ";", -1))
+        .otherwise(quoted)
+    )
 
 
 def field_count(fields: Column | str) -> Column:

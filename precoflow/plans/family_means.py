@@ -28,7 +28,7 @@ FAMILIES = ["DIESEL", "GASOLINA", "ETANOL", "GNV"]
 
 def _mapped(lines: DataFrame) -> DataFrame:
     """Data records of at least 13 fields with normalised state, product and price."""
-    f = with_fields(lines).where(~is_header() & (F.col("n_fields") >= MIN_FIELDS))
+    f = with_fields(lines).where(~is_header(line="line") & (F.col("n_fields") >= MIN_FIELDS))
     return f.withColumn("_state", F.upper(strip_outer_whitespace(field(STATE_FIELD)))).withColumn(
         "_product", F.upper(field(PRODUCT_FIELD))
     ).withColumn("price", plain_price(field(PRICE_FIELD)))

@@ -45,11 +45,13 @@ def bulk_load(lines: DataFrame, table_path: str) -> DataFrame:
     ``table_path``; return ``(file_name, data_rows, header_ok)`` per landed
     file, counting rows from what was stored.
 
-    Rows are sorted by state within each task before the write, so a task
-    keeps one open file at a time and no state is gathered into one task.
+    Rows are rebalanced by state before the write: adaptive execution merges
+    small partitions and splits a state holding a large share of the rows
+    across several tasks, so each task writes a few well-sized files instead
+    of every task writing a small file per state.
     """
     rows = named_scan(lines)
-    rows.sortWithinPartitions("state").write.mode("errorifexists").partitionBy("state").parquet(table_path)
+    rows.hint("rebalance", "state").write.mode("errorifexists").partitionBy("state").parquet(table_path)
     stored = lines.sparkSession.read.parquet(table_path)
     counts = stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"))
     headers = lines.groupBy("file_name").agg(

@@ -52,9 +52,13 @@ def field(i: int, fields: str = "fields") -> Column:
     return F.get(F.col(fields), i)
 
 
-def is_header(fields: str = "fields") -> Column:
-    """True for a header line: field 1 equals the state label (never null)."""
-    return F.coalesce(field(STATE_FIELD, fields) == STATE_LABEL, F.lit(False))
+def is_header(fields: str = "fields", line: str | None = None) -> Column:
+    """True for a header line: field 1 equals the state label (never null).
+
+    With ``line``, a substring test on the raw line runs first, so the split
+    is only consulted for lines that can be headers."""
+    exact = F.coalesce(field(STATE_FIELD, fields) == STATE_LABEL, F.lit(False))
+    return exact if line is None else F.col(line).contains(STATE_LABEL) & exact
 
 
 def is_blank(line: str = "line") -> Column:
@@ -74,7 +78,7 @@ def positional_scan(lines: DataFrame, width: int = 16) -> DataFrame:
 
 def drop_header_rows(lines: DataFrame) -> DataFrame:
     """Every line that is not a header, wherever headers occur in a file."""
-    return with_fields(lines).where(~is_header()).select("file_name", "line_no", "line")
+    return with_fields(lines).where(~is_header(line="line")).select("file_name", "line_no", "line")
 
 
 def drop_short_rows(lines: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
@@ -95,7 +99,7 @@ def data_lines(lines: DataFrame, line_no_col: str = "line_no") -> DataFrame:
     return (
         unbommed.where((F.col(line_no_col) != 1) & ~is_blank("_text"))
         .withColumn("fields", split_fields("_text"))
-        .where(~is_header())
+        .where(~is_header(line="_text"))
         .drop("_text")
     )
 
@@ -124,7 +128,7 @@ def file_quality(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.max(F.when(first, F.col("line").startswith(BOM))), F.lit(False)).alias("has_bom"),
         F.coalesce(F.max(F.when(first, header_text == PRICE_HEADER)), F.lit(False)).alias("header_ok"),
-        F.count_if(~first & is_header()).alias("repeated_headers"),
+        F.count_if(~first & is_header(line="line")).alias("repeated_headers"),
         F.count_if(blank).alias("blank_lines"),
         F.count_if(~blank & (F.col("n_fields") < MIN_FIELDS)).alias("short_lines"),
         F.count_if(F.col("n_fields") > len(PRICE_COLUMNS)).alias("long_lines"),

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from precoflow.functions.text import two_decimals
 from precoflow.operators import listings
+from precoflow.operators.joins import join_small
 from precoflow.plans.family_means import family_partials
 from precoflow.plans.quotes import MAIN_FUELS, fuels
 from precoflow.sources.archives import expand_archives
@@ -135,7 +136,7 @@ def ingest_batch(table_path: str, files_path: str, tag: str):
         lines = batch.dropDuplicates(["file_name", "line_no"])
         seen = _other_batches(spark, files_path, own)
         if seen is not None:
-            lines = lines.join(seen, "file_name", "left_anti")
+            lines = join_small(lines, seen.distinct(), ["file_name"], "left_anti")
         lines = lines.persist()
         try:
             named_scan(lines).write.mode("overwrite").parquet(_batch_folder(table_path, tag, batch_id))
