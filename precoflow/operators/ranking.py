@@ -41,3 +41,12 @@ def positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column], ran
     """Gap-free positions 1..N within each group in ``order``."""
     w = Window.partitionBy(*groups).orderBy(*order) if groups else Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w))
+
+
+def preview(df: DataFrame, order: Sequence[Column], lines: int = 20, line_col: str = "line") -> DataFrame:
+    """The first ``lines`` rows in ``order``, numbered 1..lines in ``line_col``:
+    what a console display of the report shows, with whole values. The
+    numbering window runs over the ``lines`` rows the top-k keeps."""
+    first = top_k(df, order, lines)
+    numbered = positions(first, [], order, line_col)
+    return numbered.select(F.col(line_col).cast("int").alias(line_col), *df.columns)

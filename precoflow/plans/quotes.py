@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from precoflow.functions.prices import currency_price, plain_price
@@ -47,15 +47,21 @@ def clean_prices_currency(quotes: DataFrame) -> DataFrame:
     )
 
 
-def clean_prices_plain(quotes: DataFrame) -> DataFrame:
-    """Rows whose price reads under the stricter plain rule, with ``price``."""
-    return (
-        quotes.select(
-            "source_file", "station_tax_id", "product", "collected_on", "price_raw",
-            plain_price("price_raw").alias("price"),
-        )
-        .where(F.col("price").isNotNull())
+def clean_prices_plain(quotes: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """Rows whose price reads under the stricter plain rule, with ``price``.
+
+    Rows that fail are dropped silently; pass an ``Observation`` to learn, once
+    the result has been computed, how many were read (``rows``) and dropped
+    (``dropped``), counted in the same pass."""
+    priced = quotes.select(
+        "source_file", "station_tax_id", "product", "collected_on", "price_raw",
+        plain_price("price_raw").alias("price"),
     )
+    if observation is not None:
+        priced = priced.observe(
+            observation, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("price").isNull()).alias("dropped")
+        )
+    return priced.where(F.col("price").isNotNull())
 
 
 def run_base_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

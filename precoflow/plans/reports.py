@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from precoflow.operators.ranking import competition_rank, positions, top_k, top_k_per_group
+from precoflow.operators.ranking import competition_rank, positions, preview, top_k, top_k_per_group
 from precoflow.operators.stats import approx_distribution, exact_distribution, summary
 from precoflow.plans.quotes import DIESELS, MAIN_FUELS, STATION_FUELS, fuels, read_quotes
 
@@ -78,9 +78,7 @@ def brand_max_price(quotes: DataFrame, state: str = "SP", products=STATION_FUELS
 
 def brand_max_price_preview(quotes: DataFrame, lines: int = 20, **kw) -> DataFrame:
     """The first ``lines`` lines of the brand report as displayed, numbered."""
-    first = top_k(brand_max_price(quotes, **kw), [_desc("max_price"), _asc("brand")], lines)
-    numbered = positions(first, [], [_desc("max_price"), _asc("brand")], "line")
-    return numbered.select(F.col("line").cast("int"), "brand", "max_price")
+    return preview(brand_max_price(quotes, **kw), [_desc("max_price"), _asc("brand")], lines)
 
 
 def _diesel_city_means(quotes: DataFrame, product: str = "DIESEL") -> DataFrame:
