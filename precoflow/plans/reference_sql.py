@@ -538,6 +538,22 @@ SELECT source_file, station_tax_id, state, city, product, collected_on, price_ra
        median_price, mad, score
 FROM s WHERE score > 5"""
 
+SQL["station_price_changes"] = f"""
+WITH {PRICED_QUOTES.strip()},
+daily AS (
+  SELECT station_tax_id, product, collected_date AS collected, avg(price) AS price FROM priced
+  WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND collected_date IS NOT NULL
+    AND station_tax_id IS NOT NULL
+  GROUP BY ALL
+),
+p AS (
+  SELECT *, lag(collected) OVER w AS prev_collected, lag(price) OVER w AS prev_price
+  FROM daily WINDOW w AS (PARTITION BY station_tax_id, product ORDER BY collected)
+)
+SELECT station_tax_id, product, collected, price, prev_collected, prev_price,
+       price - prev_price AS change, CAST(datediff('day', prev_collected, collected) AS INTEGER) AS days
+FROM p WHERE prev_price IS NOT NULL AND price <> prev_price"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""

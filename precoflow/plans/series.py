@@ -56,3 +56,33 @@ def run_monthly_state_product_mean(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_product_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_yearly_change(read_quotes(spark, data_dir))
+
+
+def station_price_changes(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
+    """Per station registry number and fuel, each collection day whose mean
+    price differs from the station's previous collection day: the price, the
+    previous day and price, the change and the days between.
+
+    Quotes are first averaged per (station, fuel, day), so the window runs
+    over at most one row per calendar day of a station's history, however
+    many quotes a busy station has."""
+    rows = _dated(quotes, products).where(
+        F.col("price").isNotNull() & F.col("_date").isNotNull() & F.col("station_tax_id").isNotNull()
+    )
+    daily = rows.groupBy("station_tax_id", "product", F.col("_date").alias("collected")).agg(
+        F.avg("price").alias("price")
+    )
+    w = Window.partitionBy("station_tax_id", "product").orderBy("collected")
+    with_prev = daily.select(
+        "*", F.lag("collected").over(w).alias("prev_collected"), F.lag("price").over(w).alias("prev_price")
+    )
+    changed = with_prev.where(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price")))
+    return changed.select(
+        "station_tax_id", "product", "collected", "price", "prev_collected", "prev_price",
+        (F.col("price") - F.col("prev_price")).alias("change"),
+        F.datediff("collected", "prev_collected").alias("days"),
+    )
+
+
+def run_station_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_price_changes(read_quotes(spark, data_dir))

@@ -66,6 +66,7 @@ JOBS = {
     "incremental_ingest": streaming_jobs.run_incremental_ingest,
     "brand_unbranded_gap": reports.run_brand_unbranded_gap,
     "price_outlier_quotes": outliers.run_price_outlier_quotes,
+    "station_price_changes": series.run_station_price_changes,
 }
 
 
