@@ -3,9 +3,9 @@
 Archives arrive as rows of ``path`` and ``content`` (the bytes a binary-file
 reader returns). Spark has no ZIP reader, so each partition of archives is
 expanded with Python's ``zipfile`` inside ``mapInPandas``: the work spreads
-over archives, output leaves in bounded Arrow batches, and nothing passes
-through the driver. A ZIP file cannot be split, so one archive is the unit of
-parallelism.
+over archives, members are read one at a time and output leaves in Arrow
+batches bounded by rows and bytes, and nothing passes through the driver. A
+ZIP file cannot be split, so one archive is the unit of parallelism.
 """
 
 from __future__ import annotations
@@ -45,28 +45,40 @@ def _file_members(zf: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [info for info in zf.infolist() if not info.is_dir()]
 
 
-def _expand_one(path: str, content: bytes) -> list[dict]:
-    """Rows for one archive: its file members, or one 'empty'/'error' row."""
+_READ_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError)
+
+
+def _status_row(path: str, status: str) -> dict:
+    return {"archive": path, "idx": 0, "total": 0, "member": None, "file_name": None,
+            "content": None, "status": status}
+
+
+def _expand_one(path: str, content: bytes) -> Iterator[dict]:
+    """Rows for one archive, member by member: its file members, or one
+    'empty'/'error' row. A member that fails to decompress ends the archive
+    with an 'error' row after the members already read."""
     stem = _splitext(os.path.basename(path))[0]
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            members = _file_members(zf)
-            total = len(members)
-            rows = []
-            for idx, info in enumerate(members, start=1):
-                ext = _splitext(os.path.basename(info.filename))[1]
-                name = f"{stem}{ext}" if total == 1 else f"{stem}_{idx}{ext}"
-                rows.append(
-                    {"archive": path, "idx": idx, "total": total, "member": info.filename,
-                     "file_name": name, "content": zf.read(info), "status": "ok"}
-                )
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError):
-        return [{"archive": path, "idx": 0, "total": 0, "member": None, "file_name": None,
-                 "content": None, "status": "error"}]
-    if not rows:
-        return [{"archive": path, "idx": 0, "total": 0, "member": None, "file_name": None,
-                 "content": None, "status": "empty"}]
-    return rows
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        members = _file_members(zf)
+    except _READ_ERRORS:
+        yield _status_row(path, "error")
+        return
+    with zf:
+        total = len(members)
+        if total == 0:
+            yield _status_row(path, "empty")
+            return
+        for idx, info in enumerate(members, start=1):
+            ext = _splitext(os.path.basename(info.filename))[1]
+            name = f"{stem}{ext}" if total == 1 else f"{stem}_{idx}{ext}"
+            try:
+                data = zf.read(info)
+            except _READ_ERRORS:
+                yield _status_row(path, "error")
+                return
+            yield {"archive": path, "idx": idx, "total": total, "member": info.filename,
+                   "file_name": name, "content": data, "status": "ok"}
 
 
 def _emit(rows: list[dict], columns: list[str]) -> pd.DataFrame:
@@ -103,25 +115,29 @@ def expand_archives(archives: DataFrame, path_col: str = "path", content_col: st
     return zip_inputs(archives, path_col, content_col).mapInPandas(_expand_batches, MEMBER_SCHEMA)
 
 
-def _member_lines(path: str, content: bytes, suffix: str) -> list[tuple]:
-    """Text lines of the members ending in ``suffix``; nothing if unreadable."""
-    rows: list[tuple] = []
+def _member_lines(path: str, content: bytes, suffix: str) -> Iterator[tuple]:
+    """Text lines of the members ending in ``suffix``, streamed one line at a
+    time; an archive that cannot be opened gives nothing, and a member that
+    fails part-way ends the archive there."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            for idx, info in enumerate(_file_members(zf), start=1):
-                if not info.filename.lower().endswith(suffix):
-                    continue
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        members = _file_members(zf)
+    except _READ_ERRORS:
+        return
+    with zf:
+        for idx, info in enumerate(members, start=1):
+            if not info.filename.lower().endswith(suffix):
+                continue
+            try:
                 with zf.open(info) as stream:
                     for line_no, raw in enumerate(stream, start=1):
                         if raw.endswith(b"\n"):
                             raw = raw[:-1]
                         if raw.endswith(b"\r"):
                             raw = raw[:-1]
-                        rows.append((path, idx, info.filename, line_no,
-                                     raw.decode("utf-8", errors="replace")))
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError):
-        return []
-    return rows
+                        yield (path, idx, info.filename, line_no, raw.decode("utf-8", errors="replace"))
+            except _READ_ERRORS:
+                return
 
 
 def _line_batches(suffix: str):
@@ -131,10 +147,11 @@ def _line_batches(suffix: str):
         out: list[tuple] = []
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                out.extend(_member_lines(path, bytes(content), suffix))
-                while len(out) >= _BATCH_ROWS:
-                    yield pd.DataFrame(out[:_BATCH_ROWS], columns=columns)
-                    out = out[_BATCH_ROWS:]
+                for row in _member_lines(path, bytes(content), suffix):
+                    out.append(row)
+                    if len(out) >= _BATCH_ROWS:
+                        yield pd.DataFrame(out, columns=columns)
+                        out = []
         if out:
             yield pd.DataFrame(out, columns=columns)
 

@@ -125,6 +125,13 @@ def _other_batches(spark: SparkSession, path: str, own: str) -> DataFrame | None
     return rows.where(F.col("batch") != own).drop("batch")
 
 
+def _other_batches_with_name(spark: SparkSession, path: str, own: str) -> DataFrame | None:
+    """Like ``_other_batches`` but keeping the ``batch`` column."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.option("basePath", path).parquet(path).where(F.col("batch") != own)
+
+
 def ingest_batch(table_path: str, files_path: str, tag: str):
     """foreachBatch body of the incremental ingest: parse the batch's lines of
     files not taken in before and write them, with the file list, into
@@ -160,27 +167,34 @@ def start_incremental_ingest(
     return _start(writer, checkpoint, trigger)
 
 
-def new_files_batch(result_path: str, history_path: str, tag: str):
+def new_files_batch(result_path: str, history_path: str, index_path: str, tag: str):
     """foreachBatch body of the folder watch: new files of the batch's
     snapshots, against each dir's latest earlier snapshot seen before.
-    Snapshots already in the history (delivered again) are skipped."""
+
+    A small index (dir, snapshot, batch) locates that earlier snapshot, and
+    only its rows are read back from the history: the semi-join on the batch
+    column lets dynamic partition pruning skip every other batch folder.
+    Snapshots already in the index (delivered again) are skipped."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         own = _batch_name(tag, batch_id)
         current = listings.distinct_listing(batch).select("dir", "snapshot", "path")
-        history = _other_batches(spark, history_path, own)
-        if history is not None:
-            done = history.select("dir", "snapshot").distinct()
-            current = current.join(done, ["dir", "snapshot"], "left_anti")
+        index = _other_batches_with_name(spark, index_path, own)
+        if index is not None:
+            current = join_small(current, index.select("dir", "snapshot").distinct(), ["dir", "snapshot"], "left_anti")
         current = current.persist()
         try:
             combined = current
-            if history is not None:
+            if index is not None:
                 first = current.groupBy("dir").agg(F.min("snapshot").alias("_first"))
-                known = history.join(first, "dir").where(F.col("snapshot") < F.col("_first")).drop("_first")
-                last = known.groupBy("dir").agg(F.max("snapshot").alias("snapshot"))
-                combined = known.join(last, ["dir", "snapshot"], "left_semi").unionByName(current)
+                earlier = index.join(first, "dir").where(F.col("snapshot") < F.col("_first"))
+                last = earlier.groupBy("dir").agg(F.max(F.struct("snapshot", "batch")).alias("_l")).select(
+                    "dir", F.col("_l.snapshot").alias("snapshot"), F.col("_l.batch").alias("batch")
+                )
+                history = spark.read.option("basePath", history_path).parquet(history_path)
+                known = history.join(last, ["dir", "snapshot", "batch"], "left_semi").drop("batch")
+                combined = known.unionByName(current)
             fresh = listings.new_files(
                 combined.withColumn("length", F.lit(None).cast("bigint")).withColumn(
                     "modified", F.lit(None).cast("timestamp")
@@ -191,6 +205,9 @@ def new_files_batch(result_path: str, history_path: str, tag: str):
                 _batch_folder(result_path, tag, batch_id)
             )
             current.write.mode("overwrite").parquet(_batch_folder(history_path, tag, batch_id))
+            current.select("dir", "snapshot").distinct().write.mode("overwrite").parquet(
+                _batch_folder(index_path, tag, batch_id)
+            )
         finally:
             current.unpersist()
 
@@ -198,9 +215,17 @@ def new_files_batch(result_path: str, history_path: str, tag: str):
 
 
 def start_new_files_watch(
-    listing_stream: DataFrame, result_path: str, history_path: str, checkpoint: str, trigger: dict | None = None
+    listing_stream: DataFrame,
+    result_path: str,
+    history_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    index_path: str | None = None,
 ) -> StreamingQuery:
     """Emit each newly finished file once as listing snapshots stream in
     (each (dir, snapshot) arriving whole, after the dir's earlier ones)."""
-    writer = listing_stream.writeStream.foreachBatch(new_files_batch(result_path, history_path, run_tag(checkpoint)))
+    index_path = index_path or f"{history_path}-index"
+    writer = listing_stream.writeStream.foreachBatch(
+        new_files_batch(result_path, history_path, index_path, run_tag(checkpoint))
+    )
     return _start(writer, checkpoint, trigger)

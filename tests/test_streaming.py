@@ -2,7 +2,6 @@
 files delivered again are taken once."""
 
 import os
-import shutil
 import time
 
 import pyarrow.parquet as pq
@@ -141,8 +140,9 @@ def test_new_files_watch_equals_batch(spark, data_root, scratch, files_per_batch
         P.file_stream(spark, landing, schema, files_per_batch=files_per_batch), result, history, ckpt
     )
     run(start())
+    # The second snapshot is delivered once more after everything else.
+    land(table.filter(pc.equal(table["snapshot"], 2)), landing, "snap-again.parquet")
     run(start())
     got = [tuple(r) for r in spark.read.parquet(result).select("dir", "snapshot", "path").collect()]
     expect = [tuple(r) for r in new_files(spark.read.parquet(src)).select("dir", "snapshot", "path").collect()]
     assert sorted(got) == sorted(expect)
-    shutil.rmtree(landing)
