@@ -17,29 +17,44 @@ from precoflow.sources.lines import (
 PRICE_FILE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PRICE_HEADER_LABELS])
 
 
-def read_price_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Read every ``*.csv`` file (any case) under ``path`` as one price table.
-
-    Fields are bound to an explicit all-string schema (no inference pass);
-    ``enforceSchema=False`` makes a file whose header disagrees fail instead of
-    being misread; ``escape='"'`` reads doubled quotes the way the files write
-    them. Columns get the library's names; ``file_name`` is the source file's name.
-    """
-    raw = (
-        spark.read.schema(PRICE_FILE_SCHEMA)
-        .option("header", True)
+def _price_file_options(reader, encoding: str):
+    return (
+        reader.option("header", True)
         .option("sep", ";")
         .option("quote", '"')
         .option("escape", '"')
         .option("enforceSchema", False)
         .option("encoding", encoding)
         .option("pathGlobFilter", "*.[cC][sS][vV]")
-        .csv(path)
     )
+
+
+def _named_price_columns(raw: DataFrame) -> DataFrame:
     named = [F.col(f"`{label}`").alias(name) for label, name in zip(PRICE_HEADER_LABELS, PRICE_COLUMNS)]
     return raw.select(*named, F.col("_metadata.file_name").alias("file_name"))
 
 
+def stream_price_files(spark: SparkSession, folder: str, encoding: str = "UTF-8", files_per_batch: int | None = None) -> DataFrame:
+    """Landed ``*.csv`` price files under ``folder`` as a stream, read like
+    :func:`read_price_files`; each file is taken once per checkpoint. Partial
+    downloads (``.crdownload``) never match and are not read."""
+    reader = _price_file_options(spark.readStream.schema(PRICE_FILE_SCHEMA), encoding)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _named_price_columns(reader.csv(folder))
+
+
+def read_price_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read every ``*.csv`` file (any case) under ``path`` as one price table.
+
+    Fields are bound to an explicit all-string schema (no inference pass);
+    ``enforceSchema=False`` makes a file whose header disagrees fail instead of
+    being misread; ``escape='"'`` reads doubled quotes the way the files write
+    them. Columns get the library's names; ``file_name`` is the source file's name.
+    """
+    return _named_price_columns(_price_file_options(spark.read.schema(PRICE_FILE_SCHEMA), encoding).csv(path))
+
+
 def bulk_load(lines: DataFrame, table_path: str) -> DataFrame:
     """Store every data line once in a price table partitioned by state at
     ``table_path``; return ``(file_name, data_rows, header_ok)`` per landed

@@ -92,6 +92,17 @@ def start_zip_expand(
     return _start(writer, checkpoint, trigger)
 
 
+def start_price_file_ingest(
+    price_files_stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append landed price files, read as a stream, to a Parquet price table.
+    The file sink commits each batch once through its metadata log, and the
+    source takes each landed file once, so stops, restarts and reruns neither
+    lose nor repeat rows."""
+    writer = price_files_stream.writeStream.format("parquet").option("path", table_path).outputMode("append")
+    return _start(writer, checkpoint, trigger)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

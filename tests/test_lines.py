@@ -114,3 +114,32 @@ def test_bulk_load_partitions_by_state_and_counts(spark, scratch):
     pruned = spark.read.parquet(path).where("state = 'PE'")
     assert "PartitionFilters: [isnotnull(state" in pruned._jdf.queryExecution().executedPlan().toString()
     assert pruned.count() == 4
+
+
+def _write(folder, name, text, encoding="utf-8"):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding=encoding) as fh:
+        fh.write(text)
+
+
+def test_reader_decodes_latin1_when_told(spark, scratch):
+    from precoflow.sources.lines import PRICE_HEADER
+
+    record = "NE;PE;RECIFE;POSTO I;;;;;GRAÇAS;;DIESEL;;;6,00;BETA;;"
+    folder = os.path.join(scratch, "latin1")
+    _write(folder, "p.csv", PRICE_HEADER + "\n" + record + "\n", encoding="latin-1")
+    assert read_price_files(spark, folder, encoding="ISO-8859-1").collect()[0].district == "GRAÇAS"
+    assert read_price_files(spark, folder).collect()[0].district != "GRAÇAS"
+
+
+def test_reader_rejects_reordered_columns(spark, scratch):
+    import pytest
+
+    from precoflow.sources.lines import PRICE_HEADER_LABELS
+
+    labels = list(PRICE_HEADER_LABELS)
+    labels[1], labels[2] = labels[2], labels[1]
+    folder = os.path.join(scratch, "reordered")
+    _write(folder, "p.csv", ";".join(labels) + "\nN;RECIFE;PE" + ";" * 13 + "\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_price_files(spark, folder).collect()

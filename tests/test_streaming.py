@@ -146,3 +146,36 @@ def test_new_files_watch_equals_batch(spark, data_root, scratch, files_per_batch
     got = [tuple(r) for r in spark.read.parquet(result).select("dir", "snapshot", "path").collect()]
     expect = [tuple(r) for r in new_files(spark.read.parquet(src)).select("dir", "snapshot", "path").collect()]
     assert sorted(got) == sorted(expect)
+
+
+def test_price_file_ingest_takes_landed_csv_files_once(spark, scratch):
+    from precoflow.plans.landing import stream_price_files
+    from tests.fixtures import PRICE_CSV
+
+    from precoflow.sources.lines import PRICE_HEADER
+
+    # The fixture's records keep the landed files' positions for the named fields.
+    records = PRICE_CSV.split("\n")[1:]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    table, ckpt = os.path.join(scratch, "prices"), os.path.join(scratch, "ckpt")
+
+    def write(name, lines):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join([PRICE_HEADER] + lines) + "\n")
+
+    def start():
+        return P.start_price_file_ingest(stream_price_files(spark, landing), table, ckpt)
+
+    write("first.csv", records[:9])
+    write("second.csv.crdownload", records[9:])
+    run(start())
+    assert spark.read.parquet(table).count() == 9
+    write("second.CSV", records[9:])
+    run(start())
+    run(start())
+    stored = spark.read.parquet(table)
+    assert stored.count() == 18
+    assert sorted(r.file_name for r in stored.select("file_name").distinct().collect()) == ["first.csv", "second.CSV"]
+    poc = stored.where("station = 'POSTO C; LTDA'").collect()
+    assert len(poc) == 1 and (poc[0].district, poc[0].price_raw) == ("GONZAGA", "7,00")
