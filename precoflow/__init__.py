@@ -1,6 +1,6 @@
 """precoflow: retail fuel-price analytics on Apache Spark.
 
-The package turns landed fuel-price survey files (semicolon-separated text,
+The package turns landed fuel-price collection files (semicolon-separated text,
 ZIP archives, catalog pages and download-folder listings) into cleaned price
 tables and price reports. Every job is a plain function from DataFrames (or a
 session plus paths) to a DataFrame, so Catalyst plans the whole pipeline.

@@ -1,6 +1,6 @@
 """Sale-price and collection-date parsing.
 
-Two cleaning profiles exist because the survey's two processing paths treat
+Two cleaning profiles exist because the project's two processing paths treat
 written prices differently:
 
 * the *currency* profile (report path) deletes every ``R$`` and every

@@ -18,7 +18,7 @@ from precoflow.operators.joins import join_small, null_safe_join
 from precoflow.operators.stats import exact_distribution, value_counts
 from precoflow.plans.quotes import MAIN_FUELS, fuels, read_quotes
 
-# Price resolution of the survey: a MAD below one cent counts as one cent.
+# Price resolution of the price files: a MAD below one cent counts as one cent.
 MIN_MAD = 0.01
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from precoflow.functions.prices import currency_price, plain_price
 from precoflow.session import read_table
 
-# The four fuels the reports cover, as written in the survey files.
+# The four fuels the reports cover, as written in the price files.
 MAIN_FUELS = ["GASOLINA", "ETANOL", "DIESEL", "DIESEL S10"]
 # The fuels pooled by the station and brand reports (no DIESEL S10).
 STATION_FUELS = ["GASOLINA", "ETANOL", "DIESEL"]

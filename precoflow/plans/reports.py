@@ -332,7 +332,7 @@ run_state_product_quantiles_approx = _runner(state_product_quantiles_approx, acc
 run_fuel_report_suite = _runner(fuel_report_suite)
 
 
-# Brand name the survey gives unbranded (independent) stations.
+# Brand name the price files give unbranded (independent) stations.
 UNBRANDED = "BRANCA"
 
 
