@@ -110,3 +110,59 @@ def test_member_lines_match_python_on_landed_archives(spark, data_root):
                 expect.append((r.path, k, n, p[:-1] if p.endswith("\r") else p))
     assert got == sorted(expect)
     assert os.path.basename(got[0][0]).endswith(".zip")
+
+
+def _python_member_records(table):
+    """Every CSV member line of every readable .zip, split by the csv module."""
+    import csv
+
+    out = []
+    for r in table.collect():
+        if not r.path.lower().endswith(".zip"):
+            continue
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(r.content))
+        except zipfile.BadZipFile:
+            continue
+        for k, info in enumerate([i for i in zf.infolist() if not i.is_dir()], start=1):
+            if not info.filename.lower().endswith(".csv"):
+                continue
+            pieces = zf.read(info).decode("utf-8").split("\n")
+            if pieces and pieces[-1] == "":
+                pieces.pop()
+            for n, line in enumerate(pieces, start=1):
+                line = line[:-1] if line.endswith("\r") else line
+                fields = next(csv.reader([line], delimiter=";")) if line else []
+                out.append((r.path, k, n, line, fields))
+    return out
+
+
+def test_archive_price_rows_match_python(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/odd/landed_archives.parquet")
+    got = sorted((r.archive, r.idx, r.line_no, r.state, r.product, r.price_raw)
+                 for r in archive_price_rows(table).collect())
+    expect = []
+    for path, k, n, line, f in _python_member_records(table):
+        if n == 1 or not line.strip() or (len(f) > 1 and f[1] == "Estado - Sigla"):
+            continue
+        get = lambda i: (f[i] or None) if i < len(f) else None
+        expect.append((path, k, n, get(1), get(10), get(12)))
+    assert got == sorted(expect)
+
+
+def test_zipped_family_mean_matches_python(spark, data_root):
+    import re
+
+    table = spark.read.parquet(f"{data_root}/odd/landed_archives.parquet")
+    number = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    total, count = 0.0, 0
+    for _, _, _, _, f in _python_member_records(table):
+        if len(f) < 13 or f[1] == "Estado - Sigla":
+            continue
+        if f[1].strip().upper() != "SP" or "DIESEL" not in f[10].upper():
+            continue
+        p = f[12].strip().replace(",", ".")
+        if number.match(p):
+            total, count = total + float(p), count + 1
+    got = [tuple(r) for r in zipped_state_family_mean(table).collect()]
+    assert got == ([("diesel_sp", f"{total / count:.2f}")] if count else [])
