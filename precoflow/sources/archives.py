@@ -16,7 +16,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MEMBER_SCHEMA = (
@@ -30,6 +30,20 @@ _BATCH_ROWS = 8192
 _BATCH_BYTES = 32 << 20
 
 
+def read_archives(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """Landed ZIP files (``.zip`` in any case) under ``folder`` as rows of
+    ``path, modification_time, length, content``, the shape the expansion
+    functions take. Spark sizes partitions by bytes, so a task holds a bounded
+    amount of archive data; a single file above 2 GiB cannot be read this way.
+    Zero-byte files are not listed by the binary-file reader."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.[zZ][iI][pP]")
+        .option("recursiveFileLookup", recursive)
+        .load(folder)
+    )
+
+
 def zip_inputs(archives: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """Rows whose path ends in '.zip' in any case, reduced to path and bytes."""
     return archives.where(F.lower(F.col(path_col)).endswith(".zip")).select(

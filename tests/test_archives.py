@@ -166,3 +166,17 @@ def test_zipped_family_mean_matches_python(spark, data_root):
             total, count = total + float(p), count + 1
     got = [tuple(r) for r in zipped_state_family_mean(table).collect()]
     assert got == ([("diesel_sp", f"{total / count:.2f}")] if count else [])
+
+
+def test_read_archives_from_a_folder(spark, scratch):
+    from precoflow.sources.archives import read_archives
+
+    folder = os.path.join(scratch, "landed")
+    os.makedirs(folder)
+    for name, data in [("a.zip", _zip([("x.csv", b"1")])), ("B.ZIP", _zip([("y.txt", b"2"), ("z.csv", b"3")])),
+                       ("c.csv", b"not an archive"), ("d.zip.crdownload", b"partial")]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    archives = read_archives(spark, folder)
+    got = sorted((os.path.basename(r.archive), r.file_name, r.content) for r in expand_archives(archives).collect())
+    assert got == [("B.ZIP", "B_1.txt", b"2"), ("B.ZIP", "B_2.csv", b"3"), ("a.zip", "a.csv", b"1")]
