@@ -27,6 +27,7 @@ def merge_partial_means(partials: DataFrame, key: str = "key", total: str = "tot
     )
 
 
-def keyed_partials(rows: DataFrame, key, price: str = "price") -> DataFrame:
-    """One partial record per row: ``key``, the price as total and a count of 1."""
-    return rows.select(key.alias("key"), F.col(price).alias("total"), F.lit(1).cast("bigint").alias("n"))
+def keyed_partials(rows: DataFrame, key, price: str = "price", keep=()) -> DataFrame:
+    """One partial record per row: ``key``, the price as total and a count of
+    1, after the ``keep`` columns."""
+    return rows.select(*keep, key.alias("key"), F.col(price).alias("total"), F.lit(1).cast("bigint").alias("n"))

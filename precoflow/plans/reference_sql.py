@@ -554,6 +554,97 @@ SELECT station_tax_id, product, collected, price, prev_collected, prev_price,
        price - prev_price AS change, CAST(datediff('day', prev_collected, collected) AS INTEGER) AS days
 FROM p WHERE prev_price IS NOT NULL AND price <> prev_price"""
 
+ROWS = "source_file, station_tax_id, state, city, product, price_raw"
+
+SQL["filter_in_list"] = f"""
+SELECT {ROWS} FROM fuel_quotes WHERE product IN {MAIN_FUELS}"""
+
+SQL["filter_equals_and"] = f"""
+SELECT {ROWS} FROM fuel_quotes WHERE state = 'SP' AND product IN {STATION_FUELS}"""
+
+SQL["filter_not_null"] = f"""
+WITH {PRICED_QUOTES.strip()}
+SELECT {ROWS}, price FROM priced WHERE product IN {MAIN_FUELS} AND price IS NOT NULL"""
+
+SQL["filter_normalized_equals"] = f"""
+SELECT {ROWS} FROM fuel_quotes WHERE upper(trim(state, {WHITESPACE})) = 'SP'"""
+
+SQL["filter_contains"] = f"""
+SELECT {ROWS} FROM fuel_quotes WHERE upper(product) LIKE '%DIESEL%'"""
+
+SQL["drop_unparseable"] = f"""
+WITH {PRICED_QUOTES.strip()}
+SELECT {ROWS}, plain_price AS price FROM priced WHERE plain_price IS NOT NULL"""
+
+SQL["project_keyed_partial"] = f"""
+WITH {PRICED_QUOTES.strip()}
+SELECT source_file, station_tax_id, 'diesel_sp' AS key, plain_price AS total, CAST(1 AS BIGINT) AS n
+FROM priced
+WHERE upper(trim(state, {WHITESPACE})) = 'SP' AND upper(product) LIKE '%DIESEL%' AND plain_price IS NOT NULL"""
+
+SQL["group_mean"] = f"""
+WITH {PRICED_QUOTES.strip()}
+SELECT product, avg(price) AS mean_price FROM priced WHERE product IN {MAIN_FUELS} GROUP BY product"""
+
+SQL["group_mean_multi_key"] = f"""
+WITH {PRICED_QUOTES.strip()}
+SELECT state, product, avg(price) AS mean_price FROM priced WHERE product IN {MAIN_FUELS}
+GROUP BY state, product"""
+
+SQL["group_stddev"] = f"""
+WITH {PRICED_QUOTES.strip()}
+SELECT product, stddev_samp(price) AS stddev_price FROM priced WHERE product IN {MAIN_FUELS}
+GROUP BY product"""
+
+SQL["group_max"] = f"""
+WITH {PRICED_QUOTES.strip()}
+SELECT brand, max(price) AS max_price FROM priced WHERE product IN {MAIN_FUELS} GROUP BY brand"""
+
+SQL["sort_desc"] = f"""
+WITH {PRICED_QUOTES.strip()}
+SELECT brand, max(price) AS max_price FROM priced WHERE product IN {MAIN_FUELS}
+GROUP BY brand ORDER BY max_price DESC NULLS LAST, brand ASC NULLS LAST"""
+
+MEANS_BY_STATE_PRODUCT = f"""
+WITH {PRICED_QUOTES.strip()},
+m AS (
+  SELECT state, product, avg(price) AS mean_price FROM priced WHERE product IN {MAIN_FUELS}
+  GROUP BY state, product
+)"""
+
+SQL["top_k"] = f"""{MEANS_BY_STATE_PRODUCT}
+SELECT * FROM m ORDER BY mean_price DESC NULLS LAST, state ASC NULLS LAST, product ASC NULLS LAST LIMIT 3"""
+
+SQL["bottom_k"] = f"""{MEANS_BY_STATE_PRODUCT}
+SELECT * FROM m WHERE mean_price IS NOT NULL
+ORDER BY mean_price ASC, state ASC NULLS LAST, product ASC NULLS LAST LIMIT 3"""
+
+SQL["report_preview"] = f"""{MEANS_BY_STATE_PRODUCT}
+SELECT CAST(row_number() OVER (ORDER BY mean_price DESC NULLS LAST, state ASC NULLS LAST,
+         product ASC NULLS LAST) AS INTEGER) AS line, state, product, mean_price
+FROM m ORDER BY line LIMIT 20"""
+
+STRIPPED_PRICES = r"""
+SELECT source_file, station_tax_id, price_raw, regexp_replace(price_raw, 'R\$|\s', '', 'g') AS price_text
+FROM fuel_quotes"""
+
+SQL["strip_currency"] = STRIPPED_PRICES
+
+SQL["decimal_comma"] = f"""
+SELECT source_file, station_tax_id, price_raw, replace(price_text, ',', '.') AS price_text
+FROM ({STRIPPED_PRICES}) s"""
+
+SQL["cast_price"] = f"""
+SELECT source_file, station_tax_id, price_raw, price_text,
+  CASE WHEN regexp_matches(price_text, '{NUMBER}') THEN TRY_CAST(price_text AS DOUBLE) END AS price
+FROM (SELECT source_file, station_tax_id, price_raw, replace(price_text, ',', '.') AS price_text
+      FROM ({STRIPPED_PRICES}) s) c"""
+
+SQL["tsv_sink"] = f"""
+WITH {SP_DIESEL_PARTIAL_ROWS.strip()}
+SELECT key, total, n FROM partials"""
+
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""

@@ -60,3 +60,17 @@ def test_median_sketch_within_rank_bound(spark, data_root, folder):
         lo, hi = _rank_range(v, r.median_price)
         target = math.ceil(len(v) / 2)
         assert lo - len(v) / 10000 <= target <= hi + len(v) / 10000
+
+
+def test_group_median_approx_within_rank_bound(spark, data_root):
+    from precoflow.plans.operator_jobs import run_group_median_approx
+
+    got = run_group_median_approx(spark, f"{data_root}/odd").collect()
+    quotes = spark.read.parquet(f"{data_root}/odd/fuel_quotes.parquet")
+    rows = fuels(quotes).where(F.col("price").isNotNull())
+    values = {r.product: r.v for r in _ranks(rows, ["product"]).collect()}
+    for r in got:
+        v = values[r.product]
+        lo, hi = _rank_range(v, r.median_price)
+        target = math.ceil(len(v) / 2)
+        assert lo - len(v) / 10000 <= target <= hi + len(v) / 10000

@@ -3,7 +3,9 @@ regular tables and on the small copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from precoflow.plans import audits, family_means, folder_jobs, landing, outliers, quotes, reports, series
+from precoflow.plans import (
+    audits, family_means, folder_jobs, landing, operator_jobs, outliers, quotes, reports, series,
+)
 from precoflow.plans.reference_sql import reference_sql
 from precoflow.streaming import jobs as streaming_jobs
 from tests.compare import diff, duckdb_rows
@@ -67,6 +69,25 @@ JOBS = {
     "brand_unbranded_gap": reports.run_brand_unbranded_gap,
     "price_outlier_quotes": outliers.run_price_outlier_quotes,
     "station_price_changes": series.run_station_price_changes,
+    "tsv_sink": operator_jobs.run_tsv_sink,
+    "report_preview": operator_jobs.run_report_preview,
+    "filter_in_list": operator_jobs.run_filter_in_list,
+    "filter_equals_and": operator_jobs.run_filter_equals_and,
+    "filter_not_null": operator_jobs.run_filter_not_null,
+    "filter_normalized_equals": operator_jobs.run_filter_normalized_equals,
+    "filter_contains": operator_jobs.run_filter_contains,
+    "drop_unparseable": operator_jobs.run_drop_unparseable,
+    "project_keyed_partial": operator_jobs.run_project_keyed_partial,
+    "group_mean": operator_jobs.run_group_mean,
+    "group_mean_multi_key": operator_jobs.run_group_mean_multi_key,
+    "group_stddev": operator_jobs.run_group_stddev,
+    "group_max": operator_jobs.run_group_max,
+    "sort_desc": operator_jobs.run_sort_desc,
+    "top_k": operator_jobs.run_top_k,
+    "bottom_k": operator_jobs.run_bottom_k,
+    "strip_currency": operator_jobs.run_strip_currency,
+    "decimal_comma": operator_jobs.run_decimal_comma,
+    "cast_price": operator_jobs.run_cast_price,
 }
 
 
