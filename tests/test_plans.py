@@ -35,3 +35,29 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, data_root):
     df = reports.run_top_stations_per_state(spark, f"{data_root}/sf0.01")
     df.collect()
     assert "WindowGroupLimit" in plan(df)
+
+
+def test_outlier_quotes_are_read_once_and_never_shuffled(spark, data_root):
+    from precoflow.plans import outliers
+
+    df = outliers.run_price_outlier_quotes(spark, f"{data_root}/sf0.01")
+    text = plan(df)
+    assert "BroadcastHashJoin" in text
+    assert text.count("FileScan parquet") == 1
+    assert "Exchange hashpartitioning" not in text
+
+
+def test_listing_diff_broadcasts_the_snapshot_index(spark, data_root):
+    from precoflow.plans import folder_jobs
+
+    df = folder_jobs.run_new_files(spark, f"{data_root}/sf0.01")
+    text = plan(df)
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text
+
+
+def test_bulk_load_rebalances_by_state(spark, data_root):
+    from precoflow.sources.lines import named_scan
+
+    rows = named_scan(spark.read.parquet(f"{data_root}/sf0.001/price_lines.parquet")).hint("rebalance", "state")
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan(rows)
