@@ -645,6 +645,30 @@ WITH {SP_DIESEL_PARTIAL_ROWS.strip()}
 SELECT key, total, n FROM partials"""
 
 
+SQL["weekly_state_price_index"] = f"""
+WITH {PRICED_QUOTES.strip()},
+weekly AS (
+  SELECT state, CAST(date_trunc('week', collected_date) AS DATE) AS week, product,
+         avg(price) AS mean_price, count(*) AS quotes
+  FROM priced
+  WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND collected_date IS NOT NULL
+  GROUP BY ALL
+),
+weights AS (
+  SELECT state, product, sum(quotes) / sum(sum(quotes)) OVER (PARTITION BY state) AS weight
+  FROM weekly GROUP BY state, product
+),
+basket AS (
+  SELECT w.state, w.week, count(*) AS fuels, sum(g.weight * w.mean_price) AS basket_cost,
+         sum(w.quotes) AS quotes
+  FROM weekly w JOIN weights g ON g.state IS NOT DISTINCT FROM w.state AND g.product = w.product
+  GROUP BY w.state, w.week
+  HAVING count(*) = 4
+)
+SELECT state, week, quotes, basket_cost,
+       100.0 * basket_cost / arg_min(basket_cost, week) OVER (PARTITION BY state) AS price_index
+FROM basket"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""

@@ -86,3 +86,37 @@ def station_price_changes(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
 
 def run_station_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_price_changes(read_quotes(spark, data_dir))
+
+
+def weekly_state_price_index(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
+    """Per state and week (starting Monday): a fixed-basket price index of the
+    main fuels, 100 in the state's base week.
+
+    A fuel's weight is its share of the state's priced quotes over the whole
+    period; the basket cost of a week is the weighted sum of the fuels'
+    weekly mean prices. Only weeks in which every fuel has a price get an
+    index, and the base week is the earliest such week. The input is scanned
+    once; everything after the first aggregation runs on per-week tables."""
+    fuel_count = len(list(products))
+    rows = _dated(quotes, products).where(F.col("price").isNotNull() & F.col("_date").isNotNull())
+    weekly = rows.groupBy("state", F.date_trunc("week", "_date").cast("date").alias("week"), "product").agg(
+        F.avg("price").alias("mean_price"), F.count(F.lit(1)).alias("quotes")
+    )
+    per_state = Window.partitionBy("state")
+    weights = weekly.groupBy("state", "product").agg(F.sum("quotes").alias("_q")).withColumn(
+        "weight", F.col("_q") / F.sum("_q").over(per_state)
+    )
+    weighted = weekly.join(weights.select("state", "product", "weight"), ["state", "product"])
+    basket = weighted.groupBy("state", "week").agg(
+        F.count(F.lit(1)).alias("_fuels"),
+        F.sum(F.col("weight") * F.col("mean_price")).alias("basket_cost"),
+        F.sum("quotes").alias("quotes"),
+    ).where(F.col("_fuels") == fuel_count)
+    base = F.min_by("basket_cost", "week").over(per_state)
+    return basket.select(
+        "state", "week", "quotes", "basket_cost", (F.lit(100.0) * F.col("basket_cost") / base).alias("price_index")
+    )
+
+
+def run_weekly_state_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_state_price_index(read_quotes(spark, data_dir))

@@ -143,3 +143,20 @@ def test_reader_rejects_reordered_columns(spark, scratch):
     _write(folder, "p.csv", ";".join(labels) + "\nN;RECIFE;PE" + ";" * 13 + "\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_price_files(spark, folder).collect()
+
+
+def test_positional_scan_matches_csv_module_on_landed_lines(spark, data_root):
+    import pytest
+
+    for folder in ("sf0.01", "odd"):
+        lines = spark.read.parquet(f"{data_root}/{folder}/price_lines.parquet")
+        got = {(r.file_name, r.line_no): r for r in positional_scan(lines).collect()}
+        mismatches = []
+        for r in lines.collect():
+            expect = py_fields(r.line)
+            row = got[(r.file_name, r.line_no)]
+            fields = [row[f"c{j}"] for j in range(16)]
+            if row.n_fields != len(expect) or fields != (expect + [None] * 16)[:16]:
+                mismatches.append(r.line)
+        if mismatches:
+            pytest.fail(f"{folder}: {len(mismatches)} lines differ, e.g. {mismatches[:3]!r}")

@@ -69,6 +69,7 @@ JOBS = {
     "brand_unbranded_gap": reports.run_brand_unbranded_gap,
     "price_outlier_quotes": outliers.run_price_outlier_quotes,
     "station_price_changes": series.run_station_price_changes,
+    "weekly_state_price_index": series.run_weekly_state_price_index,
     "tsv_sink": operator_jobs.run_tsv_sink,
     "report_preview": operator_jobs.run_report_preview,
     "filter_in_list": operator_jobs.run_filter_in_list,
