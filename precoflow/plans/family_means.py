@@ -35,12 +35,17 @@ def _mapped(lines: DataFrame) -> DataFrame:
 
 
 def family_partials(lines: DataFrame, state: str = "SP", family: str = "DIESEL", key: str = "diesel_sp") -> DataFrame:
-    """The map step: one ``(key, total, n=1)`` record per matching line."""
-    rows = _mapped(lines).where(
+    """The map step: one ``(key, total, n=1)`` record per matching line.
+
+    A line whose product contains the family name contains it in its raw,
+    upper-cased text too (unquoting cannot create it), so that cheap test
+    runs first and only candidate lines are split."""
+    candidates = lines.where(F.upper("line").contains(family.upper()))
+    rows = _mapped(candidates).where(
         (F.col("_state") == state.upper()) & F.col("_product").contains(family.upper()) & F.col("price").isNotNull()
     )
     keep = [c for c in ("file_name", "line_no") if c in lines.columns]
-    return rows.select(*keep, F.lit(key).alias("key"), F.col("price").alias("total"), F.lit(1).cast("bigint").alias("n"))
+    return keyed_partials(rows, F.lit(key), keep=keep)
 
 
 def state_family_mean(lines: DataFrame, state: str = "SP", family: str = "DIESEL", key: str = "diesel_sp") -> DataFrame:
