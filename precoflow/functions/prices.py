@@ -65,9 +65,11 @@ def plain_price(raw: Column | str) -> Column:
 
 def collection_date(text: Column | str) -> Column:
     """A ``dd/mm/yyyy`` or ``yyyy-mm-dd`` text as a date; null for any other form
-    or for an impossible calendar date."""
+    or for an impossible calendar date.
+
+    The day-first form is rearranged into ISO order and both go through
+    Spark's date cast, which is cheaper than a pattern-based parser; the
+    patterns above admit only the exact two-digit forms."""
     t = _col(text)
-    return (
-        F.when(t.rlike(_DMY), F.try_to_date(t, "dd/MM/yyyy"))
-        .when(t.rlike(_ISO), F.try_to_date(t, "yyyy-MM-dd"))
-    )
+    iso = F.concat(F.substring(t, 7, 4), F.lit("-"), F.substring(t, 4, 2), F.lit("-"), F.substring(t, 1, 2))
+    return F.when(t.rlike(_DMY), iso.try_cast("date")).when(t.rlike(_ISO), t.try_cast("date"))

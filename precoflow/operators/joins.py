@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from precoflow.session import shared_folder
+from precoflow.session import checkpointed
 
 # Per-group tables up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -42,7 +42,6 @@ def join_small(
     key matches a null key), keeping ``big``'s columns and ``small``'s others.
 
     ``small`` is checkpointed (eagerly) before its rows are counted."""
-    shared_folder(big.sparkSession)
-    small = small.checkpoint(eager=True)
+    small = checkpointed(small)
     side = F.broadcast(small) if small.count() <= max_rows else small
     return null_safe_join(big, side, keys, how)

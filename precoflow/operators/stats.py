@@ -32,6 +32,7 @@ def exact_distribution(
     value: str,
     quantiles: Mapping[str, float] | None = None,
     weight: str | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """Per group of ``keys``: ``rows`` (all rows, null values included), ``n``
     (non-null values), ``mean``, ``stddev`` (sample, null below two values),
@@ -39,11 +40,15 @@ def exact_distribution(
     ``ceil(q * n)`` in ascending order (``0.5`` is the lower median).
 
     With ``weight``, each input row stands for that many rows (for instance a
-    table already counted per value)."""
+    table already counted per value); with ``counted``, ``df`` already holds
+    one row per (group, value) and is not aggregated again."""
     keys = list(keys)
     quantiles = dict(quantiles or {})
     v = F.col(value)
-    counts = value_counts(df, keys, value, weight)
+    if counted:
+        counts = df.select(*keys, value, F.col(weight).alias("_c"))
+    else:
+        counts = value_counts(df, keys, value, weight)
     present = F.when(v.isNotNull(), F.col("_c")).otherwise(F.lit(0))
     group = Window.partitionBy(*keys)
     running = group.orderBy(v.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,8 +5,10 @@ absolute deviations (MAD), the robust way to catch typing slips such as
 Both medians are computed from the quotes counted per (group, price), never
 from the quotes themselves: the deviation of every distinct price from its
 group's median, weighted by how often the price occurs, has the same median
-as the deviations of all quotes. The quotes are then read once more and
-joined with the per-group table (median and MAD), broadcast when small.
+as the deviations of all quotes. That counted table is written once to the
+shared folder and every later step reads it; the quotes are read once more
+at the end and joined with the per-group table (median and MAD), broadcast
+when small.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from precoflow.operators.joins import join_small, null_safe_join
 from precoflow.operators.stats import exact_distribution, value_counts
 from precoflow.plans.quotes import MAIN_FUELS, fuels, read_quotes
+from precoflow.session import checkpointed
 
 # Price resolution of the price files: a MAD below one cent counts as one cent.
 MIN_MAD = 0.01
@@ -26,11 +29,11 @@ def group_median_mad(rows: DataFrame, keys, value: str = "price") -> DataFrame:
     """Per group: the lower median of ``value`` and the lower median of the
     absolute deviations from it (MAD)."""
     keys = list(keys)
-    counts = value_counts(rows.where(F.col(value).isNotNull()), keys, value)
-    medians = exact_distribution(counts, keys, value, {"median_price": 0.5}, weight="_c").select(
+    counts = checkpointed(value_counts(rows.where(F.col(value).isNotNull()), keys, value))
+    medians = exact_distribution(counts, keys, value, {"median_price": 0.5}, weight="_c", counted=True).select(
         *keys, "median_price"
     )
-    deviations = null_safe_join(counts, medians, keys).select(
+    deviations = join_small(counts, medians, keys).select(
         *keys, F.abs(F.col(value) - F.col("median_price")).alias("deviation"), F.col("_c").alias("_w")
     )
     mads = exact_distribution(deviations, keys, "deviation", {"mad": 0.5}, weight="_w").select(*keys, "mad")

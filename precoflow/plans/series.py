@@ -96,18 +96,17 @@ def weekly_state_price_index(quotes: DataFrame, products=MAIN_FUELS) -> DataFram
     period; the basket cost of a week is the weighted sum of the fuels'
     weekly mean prices. Only weeks in which every fuel has a price get an
     index, and the base week is the earliest such week. The input is scanned
-    once; everything after the first aggregation runs on per-week tables."""
+    and aggregated once; weights, basket and base come from windows over the
+    per-week table (one row per state, week and fuel)."""
     fuel_count = len(list(products))
     rows = _dated(quotes, products).where(F.col("price").isNotNull() & F.col("_date").isNotNull())
-    weekly = rows.groupBy("state", F.date_trunc("week", "_date").cast("date").alias("week"), "product").agg(
+    monday = F.date_sub(F.col("_date"), (F.dayofweek("_date") + 5) % 7)
+    weekly = rows.groupBy("state", monday.alias("week"), "product").agg(
         F.avg("price").alias("mean_price"), F.count(F.lit(1)).alias("quotes")
     )
     per_state = Window.partitionBy("state")
-    weights = weekly.groupBy("state", "product").agg(F.sum("quotes").alias("_q")).withColumn(
-        "weight", F.col("_q") / F.sum("_q").over(per_state)
-    )
-    weighted = weekly.join(weights.select("state", "product", "weight"), ["state", "product"])
-    basket = weighted.groupBy("state", "week").agg(
+    weight = F.sum("quotes").over(Window.partitionBy("state", "product")) / F.sum("quotes").over(per_state)
+    basket = weekly.withColumn("weight", weight).groupBy("state", "week").agg(
         F.count(F.lit(1)).alias("_fuels"),
         F.sum(F.col("weight") * F.col("mean_price")).alias("basket_cost"),
         F.sum("quotes").alias("quotes"),

@@ -35,3 +35,11 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder (eagerly), so later steps
+    read it back instead of recomputing its lineage, and a lost executor
+    does not force a recomputation from the input."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
