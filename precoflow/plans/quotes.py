@@ -24,7 +24,10 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_price(quotes: DataFrame) -> DataFrame:
-    """Add ``price``, the sale price under the report path's currency rule."""
+    """Add ``price``, the sale price under the report path's currency rule,
+    unless the table already carries it (a cleaned base written earlier)."""
+    if "price" in quotes.columns:
+        return quotes
     return quotes.withColumn("price", currency_price("price_raw"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from precoflow.operators.ranking import competition_rank, positions, preview, top_k, top_k_per_group
 from precoflow.operators.stats import approx_distribution, exact_distribution, summary
-from precoflow.plans.quotes import DIESELS, MAIN_FUELS, STATION_FUELS, fuels, read_quotes
+from precoflow.plans.quotes import DIESELS, MAIN_FUELS, STATION_FUELS, base_quotes, fuels, read_quotes
 
 MEDIAN = {"median_price": 0.5}
 
@@ -242,13 +242,18 @@ def state_product_quantiles_approx(quotes: DataFrame, products=MAIN_FUELS, accur
     return stats.select("state", "product", F.col("n").alias("priced"), "p25", "p50", "p75")
 
 
-def fuel_report_suite(quotes: DataFrame) -> DataFrame:
+def fuel_report_suite(quotes: DataFrame, base_path: str | None = None) -> DataFrame:
     """The report run: all seven reports in one long table.
 
     Columns: ``report`` (its name), ``line`` (display order), the group keys a
-    report uses (others null) and its measures. The seven branches share
-    nothing but the scan's source, so each keeps its own pruned scan.
+    report uses (others null) and its measures. With ``base_path``, the
+    cleaned base (main fuels, seven columns, numeric price) is first written
+    there as Parquet, so prices are cleaned once and the seven reports read a
+    smaller, pruned table; without it each report scans ``quotes`` itself.
     """
+    if base_path is not None:
+        base_quotes(quotes).write.mode("errorifexists").parquet(base_path)
+        quotes = quotes.sparkSession.read.parquet(base_path)
     frames = {
         "product_price_stats": product_price_stats(quotes).orderBy("product"),
         "top_stations": top_stations(quotes),
@@ -329,6 +334,10 @@ run_brand_price_ranking = _runner(brand_price_ranking)
 run_state_ranking_by_product = _runner(state_ranking_by_product)
 run_approx_distinct_stations = _runner(approx_distinct_stations)
 run_state_product_quantiles_approx = _runner(state_product_quantiles_approx, accuracy=100_000)
+
+# Writing the cleaned base first cost about what it saved at 20x the test
+# data (fewer cleaning passes, one extra write), so the registered run reads
+# the quotes directly; pass base_path when running many more reports.
 run_fuel_report_suite = _runner(fuel_report_suite)
 
 

@@ -98,3 +98,11 @@ def test_fuel_report_suite_holds_the_seven_reports(quotes):
     }
     first = suite.where("report = 'top_stations' AND line = 1").collect()[0]
     assert first.station == "POSTO C; LTDA" and first.mean_price == 7.0
+
+
+def test_report_suite_from_a_written_base_is_the_same(quotes, scratch):
+    import os
+
+    direct = sorted(tuple(r) for r in reports.fuel_report_suite(quotes).collect())
+    based = sorted(tuple(r) for r in reports.fuel_report_suite(quotes, base_path=os.path.join(scratch, "b")).collect())
+    assert direct == based
