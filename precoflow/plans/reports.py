@@ -335,9 +335,9 @@ run_state_ranking_by_product = _runner(state_ranking_by_product)
 run_approx_distinct_stations = _runner(approx_distinct_stations)
 run_state_product_quantiles_approx = _runner(state_product_quantiles_approx, accuracy=100_000)
 
-# Writing the cleaned base first cost about what it saved at 20x the test
-# data (fewer cleaning passes, one extra write), so the registered run reads
-# the quotes directly; pass base_path when running many more reports.
+# Writing the cleaned base first costs about what it saves for seven reports
+# (one write against six cleaning passes), so the run reads the quotes
+# directly; pass base_path when many more reports share the base.
 run_fuel_report_suite = _runner(fuel_report_suite)
 
 
