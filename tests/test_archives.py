@@ -24,6 +24,7 @@ INNER = _zip([("q.csv", b"x")])
 
 
 def _archives(spark):
+    """Archives made up for the test, including a corrupt one."""
     inner = INNER
     rows = [
         ("in/one.zip", _zip([("d/", b""), ("d/x.csv", b"1")])),
@@ -145,7 +146,9 @@ def test_archive_price_rows_match_python(spark, data_root):
     for path, k, n, line, f in _python_member_records(table):
         if n == 1 or not line.strip() or (len(f) > 1 and f[1] == "Estado - Sigla"):
             continue
-        get = lambda i: (f[i] or None) if i < len(f) else None
+        def get(i, f=f):
+            return (f[i] or None) if i < len(f) else None
+
         expect.append((path, k, n, get(1), get(10), get(12)))
     assert got == sorted(expect)
 

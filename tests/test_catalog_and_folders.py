@@ -6,6 +6,7 @@ from precoflow.operators import downloads, listings
 from precoflow.plans.catalog_jobs import catalog_download_plan, catalog_select
 from precoflow.sources.catalog import catalog_entries, page_headings
 
+# A catalog page made up for the test.
 PAGE = (
     "<div><h4>1º Sem 2020 - Combustíveis Automotivos</h4><button>Acessar o recurso</button></div>"
     "<div><h4>2021/2022 Combustíveis Automotivos</h4><p><button><b>Acessar o recurso</b></button></p></div>"
@@ -42,7 +43,9 @@ def test_page_without_headings_gives_nothing(spark):
 
 
 def _listing(spark):
-    t = lambda m: dt.datetime(2024, 1, 1, 10, m)
+    def t(m):
+        return dt.datetime(2024, 1, 1, 10, m)
+
     rows = [
         ("d", 1, "a.csv", 100, t(0)),
         ("d", 2, "a.csv", 100, t(0)), ("d", 2, "b.csv", 40, t(1)), ("d", 2, "c.zip", 70, t(2)),
@@ -67,6 +70,7 @@ def test_listing_operators(spark):
 
 
 def test_download_outcomes_and_names(spark):
+    # Download attempts made up for the test.
     t = dt.datetime(2024, 5, 1)
     rows = [
         (1, "1º Sem 2020 - Combustíveis Automotivos", "dl/x.csv.crdownload", 1, None),

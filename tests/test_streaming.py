@@ -45,7 +45,9 @@ def test_product_stats_over_batches_and_restarts(spark, data_root, scratch):
     schema = spark.read.parquet(f"{data_root}/sf0.01/fuel_quotes.parquet").schema
     for i, part in enumerate(parts[:2]):
         land(part, landing, f"part-{i}.parquet")
-    start = lambda: P.start_product_stats(P.file_stream(spark, landing, schema, files_per_batch=1), result, ckpt)
+    def start():
+        return P.start_product_stats(P.file_stream(spark, landing, schema, files_per_batch=1), result, ckpt)
+
     run(start())
     for i, part in enumerate(parts[2:], start=2):
         land(part, landing, f"part-{i}.parquet")
@@ -115,7 +117,9 @@ def test_zip_stream_expands_each_archive_once(spark, data_root, scratch):
     schema = spark.read.parquet(src).schema
     halves = chunks(table, 2)
     land(halves[0], landing, "a.parquet")
-    start = lambda: P.start_zip_expand(P.file_stream(spark, landing, schema, files_per_batch=1), members, ckpt)
+    def start():
+        return P.start_zip_expand(P.file_stream(spark, landing, schema, files_per_batch=1), members, ckpt)
+
     run(start())
     land(halves[1], landing, "b.parquet")
     land(halves[0], landing, "a-again.parquet")
@@ -136,9 +140,11 @@ def test_new_files_watch_equals_batch(spark, data_root, scratch, files_per_batch
     for s in sorted(set(table.column("snapshot").to_pylist())):
         land(table.filter(pc.equal(table["snapshot"], s)), landing, f"snap-{s:04d}.parquet")
     schema = spark.read.parquet(src).schema
-    start = lambda: P.start_new_files_watch(
-        P.file_stream(spark, landing, schema, files_per_batch=files_per_batch), result, history, ckpt
-    )
+    def start():
+        return P.start_new_files_watch(
+            P.file_stream(spark, landing, schema, files_per_batch=files_per_batch), result, history, ckpt
+        )
+
     run(start())
     # The second snapshot is delivered once more after everything else.
     land(table.filter(pc.equal(table["snapshot"], 2)), landing, "snap-again.parquet")
