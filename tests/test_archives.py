@@ -176,6 +176,7 @@ def test_read_archives_from_a_folder(spark, scratch):
 
     folder = os.path.join(scratch, "landed")
     os.makedirs(folder)
+    # Landed files made up for the test: two archives, a loose CSV and a partial download.
     for name, data in [("a.zip", _zip([("x.csv", b"1")])), ("B.ZIP", _zip([("y.txt", b"2"), ("z.csv", b"3")])),
                        ("c.csv", b"not an archive"), ("d.zip.crdownload", b"partial")]:
         with open(os.path.join(folder, name), "wb") as fh:
