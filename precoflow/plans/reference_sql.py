@@ -669,6 +669,22 @@ SELECT state, week, quotes, basket_cost,
        100.0 * basket_cost / arg_min(basket_cost, week) OVER (PARTITION BY state) AS price_index
 FROM basket"""
 
+SQL["state_price_dispersion"] = f"""
+WITH {PRICED_QUOTES.strip()},
+r AS (
+  SELECT state, product, CAST(date_trunc('month', collected_date) AS DATE) AS month, price,
+         row_number() OVER w AS rk, count(*) OVER (PARTITION BY state, product, date_trunc('month', collected_date)) AS n
+  FROM priced
+  WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND collected_date IS NOT NULL
+  WINDOW w AS (PARTITION BY state, product, date_trunc('month', collected_date) ORDER BY price)
+)
+SELECT state, product, month, n AS priced,
+       max(price) FILTER (WHERE rk = CAST(ceil(0.1 * n) AS BIGINT)) AS p10,
+       max(price) FILTER (WHERE rk = CAST(ceil(0.9 * n) AS BIGINT)) AS p90,
+       max(price) FILTER (WHERE rk = CAST(ceil(0.9 * n) AS BIGINT))
+         - max(price) FILTER (WHERE rk = CAST(ceil(0.1 * n) AS BIGINT)) AS spread
+FROM r GROUP BY state, product, month, n"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""

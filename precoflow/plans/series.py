@@ -119,3 +119,20 @@ def weekly_state_price_index(quotes: DataFrame, products=MAIN_FUELS) -> DataFram
 
 def run_weekly_state_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_state_price_index(read_quotes(spark, data_dir))
+
+
+def state_price_dispersion(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
+    """Per (state, fuel, month): priced quotes, the 10th and 90th percentile
+    prices (observed values, rank ceil(q * n)) and the spread between them,
+    a view of where competition keeps prices close together."""
+    rows = _dated(quotes, products).where(F.col("price").isNotNull() & F.col("_date").isNotNull())
+    rows = rows.withColumn("month", F.trunc("_date", "month"))
+    stats = exact_distribution(rows, ["state", "product", "month"], "price", {"p10": 0.1, "p90": 0.9})
+    return stats.select(
+        "state", "product", "month", F.col("n").alias("priced"), "p10", "p90",
+        (F.col("p90") - F.col("p10")).alias("spread"),
+    )
+
+
+def run_state_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state_price_dispersion(read_quotes(spark, data_dir))
