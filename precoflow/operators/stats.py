@@ -14,6 +14,7 @@ so the input is scanned once.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +73,9 @@ def exact_distribution(
         F.max(v).alias("max"),
     ]
     for name, q in quantiles.items():
-        target = F.ceil(F.col("_n") * F.lit(float(q)))
+        # ceil(q * n) in decimal arithmetic, exact for any fraction q written in decimal.
+        fraction = F.lit(Decimal(str(q)))
+        target = F.ceil(F.col("_n").cast("decimal(20,0)") * fraction)
         aggs.append(F.min(F.when(F.col("_cum") >= target, v)).alias(name))
     out = ranked.groupBy(*keys).agg(*aggs)
     stddev = F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
