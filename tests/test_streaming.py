@@ -48,19 +48,25 @@ def test_product_stats_over_batches_and_restarts(spark, data_root, scratch):
     def start():
         return P.start_product_stats(P.file_stream(spark, landing, schema, files_per_batch=1), result, ckpt)
 
+    from precoflow.plans.quotes import fuels
+
+    def batch_stats(quotes):
+        rows = fuels(quotes).groupBy("product").agg(
+            F.count(F.lit(1)), F.count("price"), F.avg("price"), F.stddev_samp("price")
+        ).collect()
+        return [tuple(r) for r in rows]
+
     run(start())
+    published = [tuple(r) for r in spark.read.parquet(result).collect()]
+    extra, missing = diff(published, batch_stats(spark.read.parquet(*[os.path.join(landing, f"part-{i}.parquet") for i in range(2)])), digits=9)
+    assert not extra and not missing
     for i, part in enumerate(parts[2:], start=2):
         land(part, landing, f"part-{i}.parquet")
     run(start())
     run(start())
     got = [tuple(r) for r in spark.read.parquet(result).collect()]
     quotes = spark.read.parquet(f"{data_root}/sf0.01/fuel_quotes.parquet")
-    from precoflow.plans.quotes import fuels
-
-    expect = fuels(quotes).groupBy("product").agg(
-        F.count(F.lit(1)), F.count("price"), F.avg("price"), F.stddev_samp("price")
-    ).collect()
-    extra, missing = diff(got, [tuple(r) for r in expect], digits=9)
+    extra, missing = diff(got, batch_stats(quotes), digits=9)
     assert not extra and not missing
 
 
