@@ -685,6 +685,23 @@ SELECT state, product, month, n AS priced,
          - max(price) FILTER (WHERE rk = CAST(ceil(0.1 * n) AS BIGINT)) AS spread
 FROM r GROUP BY state, product, month, n"""
 
+SQL["station_competition_index"] = f"""
+WITH {PRICED_QUOTES.strip()},
+weekly AS (
+  SELECT state, city, product, CAST(date_trunc('week', collected_date) AS DATE) AS week, station_tax_id,
+         avg(price) AS mean_price
+  FROM priced
+  WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND collected_date IS NOT NULL
+    AND station_tax_id IS NOT NULL
+  GROUP BY ALL
+),
+marked AS (
+  SELECT *, min(mean_price) OVER (PARTITION BY state, city, product, week) AS cheapest FROM weekly
+)
+SELECT state, city, product, week, count(*) AS stations, min(cheapest) AS cheapest_price,
+       count_if(mean_price - cheapest <= 0.010000001) AS near_cheapest
+FROM marked GROUP BY state, city, product, week"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""

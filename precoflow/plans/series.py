@@ -136,3 +136,32 @@ def state_price_dispersion(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
 
 def run_state_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_price_dispersion(read_quotes(spark, data_dir))
+
+
+def station_competition_index(quotes: DataFrame, products=MAIN_FUELS, margin: float = 0.01) -> DataFrame:
+    """Per (state, city, fuel, week starting Monday): stations quoting, the
+    cheapest station's weekly mean price and how many stations' weekly means
+    lie within ``margin`` (one cent) of it, a measure of local competition.
+
+    Quotes are first averaged per station and week, so the window holds one
+    row per station of a city-week."""
+    rows = _dated(quotes, products).where(
+        F.col("price").isNotNull() & F.col("_date").isNotNull() & F.col("station_tax_id").isNotNull()
+    )
+    monday = F.date_sub(F.col("_date"), (F.dayofweek("_date") + 5) % 7)
+    weekly = rows.groupBy("state", "city", "product", monday.alias("week"), "station_tax_id").agg(
+        F.avg("price").alias("mean_price")
+    )
+    cheapest = F.min("mean_price").over(Window.partitionBy("state", "city", "product", "week"))
+    marked = weekly.withColumn("cheapest", cheapest)
+    # A hair of tolerance so that a price exactly one cent above counts despite binary rounding.
+    close = F.col("mean_price") - F.col("cheapest") <= F.lit(margin + 1e-9)
+    return marked.groupBy("state", "city", "product", "week").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.min("cheapest").alias("cheapest_price"),
+        F.count_if(close).alias("near_cheapest"),
+    )
+
+
+def run_station_competition_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_competition_index(read_quotes(spark, data_dir))

@@ -71,6 +71,7 @@ JOBS = {
     "station_price_changes": series.run_station_price_changes,
     "weekly_state_price_index": series.run_weekly_state_price_index,
     "state_price_dispersion": series.run_state_price_dispersion,
+    "station_competition_index": series.run_station_competition_index,
     "tsv_sink": operator_jobs.run_tsv_sink,
     "report_preview": operator_jobs.run_report_preview,
     "filter_in_list": operator_jobs.run_filter_in_list,
