@@ -68,7 +68,9 @@ def new_files(listing: DataFrame) -> DataFrame:
 def _newest(path: str = "path", modified: str = "modified"):
     """Aggregate picking the row with the latest time (null lowest), then the
     greatest path, as a struct."""
-    return F.max(F.struct(F.col(modified).isNotNull().alias("_has"), F.col(modified).alias("m"), F.col(path).alias("p")))
+    return F.max(
+        F.struct(F.col(modified).isNotNull().alias("_has"), F.col(modified).alias("m"), F.col(path).alias("p"))
+    )
 
 
 def latest_new_file(listing: DataFrame) -> DataFrame:

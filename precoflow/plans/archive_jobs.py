@@ -46,20 +46,25 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_zip_expand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per file member of every landed ZIP, with its new name; empty and broken archives reported."""
     return expand_archives(_archives(spark, data_dir))
 
 
 def run_zip_member_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text lines of the CSV members of the landed ZIPs, without writing them out."""
     return archive_member_lines(_archives(spark, data_dir), ".csv")
 
 
 def run_archive_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named price rows from every CSV member of the landed ZIP archives."""
     return archive_price_rows(_archives(spark, data_dir))
 
 
 def run_archive_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-fuel mean, exact lower median and deviation over prices that arrived in archives."""
     return archive_product_stats(_archives(spark, data_dir))
 
 
 def run_zipped_state_family_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SP diesel mean computed straight from the CSV members of the landed ZIPs."""
     return zipped_state_family_mean(_archives(spark, data_dir))

@@ -45,16 +45,20 @@ def repeated_quote_rows(quotes: DataFrame) -> DataFrame:
 
 
 def run_unparseable_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: missing prices and prices each cleaning rule rejects."""
     return unparseable_price_audit(read_quotes(spark, data_dir))
 
 
 def run_arrival_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: rows, landing times and the collection dates it covers."""
     return arrival_manifest(read_quotes(spark, data_dir))
 
 
 def run_repeated_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote rows that occur more than once, with their number of copies."""
     return repeated_quote_rows(read_quotes(spark, data_dir))
 
 
 def run_file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: byte-order mark, header check, repeated headers, blank, short and long lines."""
     return file_quality(read_table(spark, data_dir, "price_lines"))

@@ -71,7 +71,9 @@ def state_family_means_all(lines: DataFrame) -> DataFrame:
     return merge_partial_means(keyed_partials(rows, key)).select("key", "n", "mean_text")
 
 
-def state_family_mean_quotes(quotes: DataFrame, state: str = "SP", family: str = "DIESEL", key: str = "diesel_sp") -> DataFrame:
+def state_family_mean_quotes(
+    quotes: DataFrame, state: str = "SP", family: str = "DIESEL", key: str = "diesel_sp"
+) -> DataFrame:
     """The map-reduce rule applied to the named price table."""
     rows = quotes.where(
         (F.upper(strip_outer_whitespace("state")) == state.upper())
@@ -109,22 +111,27 @@ def run_state_family_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_state_family_means_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map-reduce mean for every fuel family and state key in one pass over the lines."""
     return state_family_means_all(read_table(spark, data_dir, "price_lines"))
 
 
 def run_state_family_mean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SP diesel map-reduce mean applied to the named price table."""
     return state_family_mean_quotes(read_table(spark, data_dir, "fuel_quotes"))
 
 
 def run_sp_diesel_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map step: one (diesel_sp, price, 1) record per SP diesel line with a readable price."""
     return family_partials(read_table(spark, data_dir, "price_lines"))
 
 
 def run_partials_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial-aggregate lines parsed into (key, total, n), malformed lines skipped."""
     return scan_partials(read_table(spark, data_dir, "partial_lines"))
 
 
 def run_merge_partial_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reduce step over stored partial lines: one two-decimal mean per key."""
     return merge_partial_lines(read_table(spark, data_dir, "partial_lines"))
 
 

@@ -34,7 +34,9 @@ def _named_price_columns(raw: DataFrame) -> DataFrame:
     return raw.select(*named, F.col("_metadata.file_name").alias("file_name"))
 
 
-def stream_price_files(spark: SparkSession, folder: str, encoding: str = "UTF-8", files_per_batch: int | None = None) -> DataFrame:
+def stream_price_files(
+    spark: SparkSession, folder: str, encoding: str = "UTF-8", files_per_batch: int | None = None
+) -> DataFrame:
     """Landed ``*.csv`` price files under ``folder`` as a stream, read like
     :func:`read_price_files`; each file is taken once per checkpoint. Partial
     downloads (``.crdownload``) never match and are not read."""
@@ -81,18 +83,22 @@ def bulk_load(lines: DataFrame, table_path: str) -> DataFrame:
 
 
 def run_csv_dir_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines of the landed price files bound to the header's sixteen named columns."""
     return named_scan(read_table(spark, data_dir, "price_lines"))
 
 
 def run_csv_positional_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line with its field count and fields c0..c15 by position."""
     return positional_scan(read_table(spark, data_dir, "price_lines"))
 
 
 def run_drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines without header lines, wherever headers occur."""
     return drop_header_rows(read_table(spark, data_dir, "price_lines"))
 
 
 def run_drop_short_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines with at least 13 fields, with their field count."""
     return drop_short_rows(read_table(spark, data_dir, "price_lines"))
 
 

@@ -59,4 +59,5 @@ def price_outlier_quotes(
 
 
 def run_price_outlier_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes more than five MADs from their state and fuel median price."""
     return price_outlier_quotes(read_quotes(spark, data_dir))

@@ -68,12 +68,15 @@ def clean_prices_plain(quotes: DataFrame, observation: Observation | None = None
 
 
 def run_base_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned base of the reports: main fuels, seven named columns, numeric price."""
     return base_quotes(read_quotes(spark, data_dir))
 
 
 def run_clean_prices_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote with its price under the currency rule (null when unreadable)."""
     return clean_prices_currency(read_quotes(spark, data_dir))
 
 
 def run_clean_prices_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes whose price reads under the strict plain rule; the rest are dropped."""
     return clean_prices_plain(read_quotes(spark, data_dir))

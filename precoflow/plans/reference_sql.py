@@ -673,7 +673,8 @@ SQL["state_price_dispersion"] = f"""
 WITH {PRICED_QUOTES.strip()},
 r AS (
   SELECT state, product, CAST(date_trunc('month', collected_date) AS DATE) AS month, price,
-         row_number() OVER w AS rk, count(*) OVER (PARTITION BY state, product, date_trunc('month', collected_date)) AS n
+         row_number() OVER w AS rk,
+         count(*) OVER (PARTITION BY state, product, date_trunc('month', collected_date)) AS n
   FROM priced
   WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND collected_date IS NOT NULL
   WINDOW w AS (PARTITION BY state, product, date_trunc('month', collected_date) ORDER BY price)

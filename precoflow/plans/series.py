@@ -47,14 +47,17 @@ def product_yearly_change(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
 
 
 def run_yearly_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and fuel: rows, mean, exact lower median and deviation."""
     return yearly_product_stats(read_quotes(spark, data_dir))
 
 
 def run_monthly_state_product_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean price per state and fuel over the collection period."""
     return monthly_state_product_mean(read_quotes(spark, data_dir))
 
 
 def run_product_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fuel and year: mean price beside the previous year's mean and the change."""
     return product_yearly_change(read_quotes(spark, data_dir))
 
 
@@ -85,6 +88,7 @@ def station_price_changes(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
 
 
 def run_station_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and fuel: each collection day whose price differs from the previous one."""
     return station_price_changes(read_quotes(spark, data_dir))
 
 
@@ -118,6 +122,7 @@ def weekly_state_price_index(quotes: DataFrame, products=MAIN_FUELS) -> DataFram
 
 
 def run_weekly_state_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly fixed-basket price index per state, 100 in its base week."""
     return weekly_state_price_index(read_quotes(spark, data_dir))
 
 
@@ -135,6 +140,7 @@ def state_price_dispersion(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
 
 
 def run_state_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, fuel and month: 10th and 90th percentile prices and their spread."""
     return state_price_dispersion(read_quotes(spark, data_dir))
 
 
@@ -164,4 +170,5 @@ def station_competition_index(quotes: DataFrame, products=MAIN_FUELS, margin: fl
 
 
 def run_station_competition_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, fuel and week: stations quoting and how many are within a cent of the cheapest."""
     return station_competition_index(read_quotes(spark, data_dir))

@@ -23,6 +23,7 @@ def _run_twice(start) -> None:
 
 
 def run_streaming_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-fuel running price statistics over a stream of quotes, across a restart."""
     work = new_work_path(spark, "stream-product-stats")
     result = f"{work}/result"
     _run_twice(lambda: P.start_product_stats(_table_stream(spark, data_dir, "fuel_quotes"), result, f"{work}/ckpt"))
@@ -30,6 +31,7 @@ def run_streaming_product_stats(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_streaming_state_family_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SP diesel mean kept up to date over a stream of raw lines, across a restart."""
     work = new_work_path(spark, "stream-family-mean")
     result = f"{work}/result"
     _run_twice(lambda: P.start_state_family_mean(_table_stream(spark, data_dir, "price_lines"), result, f"{work}/ckpt"))
@@ -39,6 +41,7 @@ def run_streaming_state_family_mean(spark: SparkSession, data_dir: str) -> DataF
 
 
 def run_streaming_zip_expand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed archives expanded as they stream in, each archive once, across a restart."""
     work = new_work_path(spark, "stream-zip-expand")
     table = f"{work}/members"
     _run_twice(lambda: P.start_zip_expand(_table_stream(spark, data_dir, "landed_archives"), table, f"{work}/ckpt"))
@@ -46,6 +49,7 @@ def run_streaming_zip_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_streaming_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly finished files emitted once as listing snapshots stream in, across a restart."""
     work = new_work_path(spark, "stream-new-files")
     result = f"{work}/new"
     _run_twice(lambda: P.start_new_files_watch(
@@ -55,6 +59,7 @@ def run_streaming_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed price lines streamed into a stored price table, each file once, across a restart."""
     work = new_work_path(spark, "ingest")
     table = f"{work}/prices"
     _run_twice(lambda: P.start_incremental_ingest(
