@@ -106,3 +106,27 @@ def test_report_suite_from_a_written_base_is_the_same(quotes, scratch):
     direct = sorted(tuple(r) for r in reports.fuel_report_suite(quotes).collect())
     based = sorted(tuple(r) for r in reports.fuel_report_suite(quotes, base_path=os.path.join(scratch, "b")).collect())
     assert direct == based
+
+
+def test_reports_over_the_bulk_loaded_table(spark, scratch):
+    """Lines loaded into the state-partitioned table answer the reports like
+    the rows they came from."""
+    import os
+
+    from precoflow.plans.landing import bulk_load
+
+    table = os.path.join(scratch, "prices")
+    bulk_load(price_lines_df(spark), table).collect()
+    loaded = spark.read.parquet(table)
+    assert rounded(reports.product_price_stats(loaded).orderBy("product").collect()) == [
+        ("DIESEL", 5.916667, 6.0, 1.32916),
+        ("DIESEL S10", 7.25, 7.0, 0.661438),
+        ("ETANOL", 3.5, 3.0, 0.707107),
+        ("GASOLINA", 6.5, 6.0, 0.707107),
+    ]
+    assert rounded(reports.top_districts(loaded).collect()) == [
+        ("PINA", "DIESEL S10", 7.0), (None, "DIESEL S10", 6.75), ("PINA", "DIESEL", 6.5)
+    ]
+    sp_only = reports.top_stations(loaded.where("state = 'SP'"))
+    assert "PartitionFilters: [isnotnull(state" in sp_only._jdf.queryExecution().executedPlan().toString()
+    assert rounded(sp_only.collect()) == [("POSTO C; LTDA", 7.0), ("POSTO B", 6.25), ("POSTO A", 5.25)]
