@@ -102,3 +102,12 @@ def test_canonical_names_on_the_log_match_python(spark, data_root):
     for r in log.where("finished_at IS NOT NULL").collect():
         expect[(r.title, r.path)] = canonical_stem_text(r.title) + os.path.splitext(os.path.basename(r.path))[1]
     assert got == expect
+
+
+def test_headings_ignore_comments_and_decode_references():
+    html = (
+        "<div><h4>Combust&iacute;veis <!-- 1999 --> Automotivos &amp; 2023</h4>"
+        "<button>Acessar <!-- x --> o recurso</button></div>"
+        "<div><h4>B</h4><button>Acessar o recurso</button><div><h4>C</h4></div></div>"
+    )
+    assert page_headings(html) == [("Combustíveis  Automotivos & 2023", False), ("B", True), ("C", False)]

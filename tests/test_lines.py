@@ -160,3 +160,13 @@ def test_positional_scan_matches_csv_module_on_landed_lines(spark, data_root):
                 mismatches.append(r.line)
         if mismatches:
             pytest.fail(f"{folder}: {len(mismatches)} lines differ, e.g. {mismatches[:3]!r}")
+
+
+def test_byte_order_mark_is_not_part_of_a_value(spark):
+    from precoflow.sources.lines import PRICE_HEADER
+
+    bom = "﻿"
+    rows = [("f", 1, bom + PRICE_HEADER), ("f", 2, bom + "N;AC;RIO BRANCO;POSTO X" + ";" * 12)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = named_scan(df).collect()
+    assert [(r.region, r.state, r.city) for r in got] == [("N", "AC", "RIO BRANCO")]
