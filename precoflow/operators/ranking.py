@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from precoflow.session import checkpointed
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``."""
@@ -38,9 +40,28 @@ def competition_rank(
 
 
 def positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column], rank_col: str) -> DataFrame:
-    """Gap-free positions 1..N within each group in ``order``."""
-    w = Window.partitionBy(*groups).orderBy(*order) if groups else Window.orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w))
+    """Gap-free positions 1..N within each group in ``order`` (over the whole
+    table when ``groups`` is empty). ``order`` must be a total order."""
+    if not groups:
+        return global_positions(df, order, rank_col)
+    return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
+    """Positions 1..N over the whole table without moving it into one task.
+
+    The table is sorted (range-partitioned by Spark) and written to the
+    shared folder, which fixes which rows each partition holds. Rows per
+    partition give each partition's offset; that table has one row per
+    partition, a bound known in advance, so it is broadcast. Each partition
+    then numbers its own rows."""
+    ordered = checkpointed(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    numbered = ordered.join(F.broadcast(offsets), "_part").withColumn(rank_col, F.col("_offset") + within)
+    return numbered.drop("_part", "_offset")
 
 
 def preview(df: DataFrame, order: Sequence[Column], lines: int = 20, line_col: str = "line") -> DataFrame:
