@@ -69,5 +69,11 @@ def preview(df: DataFrame, order: Sequence[Column], lines: int = 20, line_col: s
     what a console display of the report shows, with whole values. The
     numbering window runs over the ``lines`` rows the top-k keeps."""
     first = top_k(df, order, lines)
-    numbered = positions(first, [], order, line_col)
+    numbered = number_bounded(first, order, line_col)
     return numbered.select(F.col(line_col).cast("int").alias(line_col), *df.columns)
+
+
+def number_bounded(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
+    """Positions 1..N for a table whose size is bounded in advance (a top-k
+    result, one row per listed fuel): a single ordered window is enough."""
+    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))

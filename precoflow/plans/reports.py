@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from precoflow.operators.ranking import competition_rank, positions, preview, top_k, top_k_per_group
+from precoflow.operators.ranking import (
+    competition_rank, number_bounded, positions, preview, top_k, top_k_per_group,
+)
 from precoflow.operators.stats import approx_distribution, exact_distribution, summary
 from precoflow.plans.quotes import DIESELS, MAIN_FUELS, STATION_FUELS, base_quotes, fuels, read_quotes
 
@@ -277,9 +279,14 @@ def fuel_report_suite(quotes: DataFrame, base_path: str | None = None) -> DataFr
         "brand": "string", "product": "string", "mean_price": "double",
         "median_price": "double", "stddev_price": "double", "max_price": "double",
     }
+    # Every report but the all-brands one is bounded in advance (a top-k or one
+    # row per listed fuel); the brand report is numbered without one task.
     parts = []
     for name, frame in frames.items():
-        numbered = positions(frame, [], orders[name], "line")
+        if name == "brand_max_price":
+            numbered = positions(frame, [], orders[name], "line")
+        else:
+            numbered = number_bounded(frame, orders[name], "line")
         parts.append(
             numbered.select(
                 F.lit(name).alias("report"),
