@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precoflow.llm import bpe, byte_cnn, exact_dedup, packing, quality_rules, sharding, simhash, url_filter
+from precoflow.llm import (
+    bpe, byte_cnn, chaining, exact_dedup, packing, quality_rules, sharding, simhash, sparse_suffix, url_filter,
+)
 from precoflow.session import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -17,6 +19,11 @@ NEAR_DUPLICATE_BITS = 2
 NEAR_DUPLICATE_SHINGLE = 3
 
 
+def fuzzy_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with small differences."""
+    return chaining.fuzzy_passages(read_table(spark, data_dir, "documents"))
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text. The
     tokenizer file lies in the folder named by ``TOKENIZER_DIR``."""
@@ -57,6 +64,11 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of documents whose words repeat elsewhere, 50 or more together."""
+    return sparse_suffix.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document scored by the byte-level classifier."""
     return byte_cnn.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
