@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,34 +75,22 @@ def path_stem(path: Column | str) -> Column:
     return F.substring(base, F.lit(1), F.length(base) - F.length(ext))
 
 
-# Characters a file name may not hold; each becomes '_'.
-_FORBIDDEN = '<>:"/\\|?*'
-_NOT_NAME_SAFE = re.compile(r"[^a-zA-Z0-9_.]")
-
-
-def canonical_stem_text(title: str | None) -> str | None:
-    """ASCII file stem for a catalog title.
-
-    Steps, in order: each of ``<>:"/\\|?*`` becomes '_'; outer whitespace is
-    stripped; spaces become '_'; Unicode NFKD; non-ASCII characters are
-    dropped; everything outside ``[a-zA-Z0-9_.]`` is deleted. Underscores are
-    not collapsed and hyphens vanish.
-    """
-    if title is None:
-        return None
-    for ch in _FORBIDDEN:
-        title = title.replace(ch, "_")
-    folded = unicodedata.normalize("NFKD", title.strip().replace(" ", "_"))
-    ascii_only = folded.encode("ascii", "ignore").decode("ascii")
-    return _NOT_NAME_SAFE.sub("", ascii_only)
+# Characters that file systems do not take in a name.
+FORBIDDEN_IN_NAMES = '<>:"/\\|?*'
+# White space as Python's str.strip() sees it.
+_EDGE_SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 
 @F.pandas_udf(T.StringType())
-def _canonical_stem_udf(titles: pd.Series) -> pd.Series:
-    return titles.map(canonical_stem_text, na_action="ignore")
+def _decomposed(names: pd.Series) -> pd.Series:
+    """Unicode compatibility decomposition (NFKD), which Spark lacks."""
+    return names.str.normalize("NFKD")
 
 
 def canonical_stem(title: Column | str) -> Column:
-    """Vectorised (Arrow) form of :func:`canonical_stem_text`; Spark has no
-    Unicode compatibility decomposition of its own."""
-    return _canonical_stem_udf(_col(title))
+    """ASCII file stem for a catalog title: forbidden characters and inner spaces
+    become underscores, accents and every other character outside
+    ``[a-zA-Z0-9_.]`` go. Underscores are not collapsed."""
+    named = F.translate(_col(title), FORBIDDEN_IN_NAMES, "_" * len(FORBIDDEN_IN_NAMES))
+    trimmed = F.regexp_replace(named, f"^{_EDGE_SPACE}|{_EDGE_SPACE}$", "")
+    return F.regexp_replace(_decomposed(F.translate(trimmed, " ", "_")), "[^a-zA-Z0-9_.]", "")

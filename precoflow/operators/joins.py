@@ -2,8 +2,8 @@
 
 The small side (one row per group: per state and fuel, per folder snapshot)
 is written once to the shared checkpoint folder, which cuts its lineage and
-gives its exact row count. It is broadcast when that count is within a
-bound, so the large side is never shuffled for the join; beyond the bound
+gives its exact size. It is broadcast when its rows and their text are within
+bounds, so the large side is never shuffled for the join; beyond the bound
 the join falls back to a shuffle join.
 """
 
@@ -18,6 +18,7 @@ from precoflow.session import checkpointed
 
 # Per-group tables up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,5 +44,7 @@ def join_small(
 
     ``small`` is checkpointed (eagerly) before its rows are counted."""
     small = checkpointed(small)
-    side = F.broadcast(small) if small.count() <= max_rows else small
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in small.columns), F.lit(0))
+    rows, size = small.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    side = F.broadcast(small) if rows <= max_rows and size <= BROADCAST_MAX_BYTES else small
     return null_safe_join(big, side, keys, how)

@@ -16,10 +16,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def exact_mean(value: Column | str) -> Column:
+    """The mean of a column of prices, summed as decimals, so that equal means are equal
+    whatever the order of their rows. Where a value is too large for a decimal, the
+    group's mean is the plain one."""
+    value = F.col(value) if isinstance(value, str) else value
+    decimal = value.try_cast("decimal(28,10)")
+    mean = (F.sum(decimal) / F.count(decimal)).cast("double")
+    return F.when(F.count(decimal) == F.count(value), mean).otherwise(F.avg(value))
+
+
 def value_counts(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Rows (or summed ``weight``) per (group, value) as ``_c``: the compact
     form every exact statistic here is computed from."""

@@ -37,10 +37,11 @@ def _mapped(lines: DataFrame) -> DataFrame:
 def family_partials(lines: DataFrame, state: str = "SP", family: str = "DIESEL", key: str = "diesel_sp") -> DataFrame:
     """The map step: one ``(key, total, n=1)`` record per matching line.
 
-    A line whose product contains the family name contains it in its raw,
-    upper-cased text too (unquoting cannot create it), so that cheap test
-    runs first and only candidate lines are split."""
-    candidates = lines.where(F.upper("line").contains(family.upper()))
+    A line whose product contains the family name contains it in its upper-cased
+    text without quotes too, so that cheap test runs first and only candidate
+    lines are split."""
+    plain = F.replace(F.upper("line"), F.lit('"'), F.lit(""))
+    candidates = lines.where(plain.contains(family.upper()))
     rows = _mapped(candidates).where(
         (F.col("_state") == state.upper()) & F.col("_product").contains(family.upper()) & F.col("price").isNotNull()
     )

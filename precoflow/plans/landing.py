@@ -69,7 +69,7 @@ def bulk_load(lines: DataFrame, table_path: str) -> DataFrame:
     """
     rows = named_scan(lines)
     rows.hint("rebalance", "state").write.mode("errorifexists").partitionBy("state").parquet(table_path)
-    stored = lines.sparkSession.read.parquet(table_path)
+    stored = lines.sparkSession.read.schema(rows.schema).parquet(table_path)
     counts = stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"))
     headers = lines.groupBy("file_name").agg(
         F.coalesce(

@@ -14,7 +14,7 @@ from precoflow.functions.prices import (
 )
 from precoflow.operators.partial_means import keyed_partials
 from precoflow.operators.ranking import preview, top_k
-from precoflow.operators.stats import approx_distribution
+from precoflow.operators.stats import approx_distribution, exact_mean
 from precoflow.plans.family_means import family_partials, read_tsv, write_tsv
 from precoflow.plans.quotes import MAIN_FUELS, STATION_FUELS, fuels, read_quotes
 from precoflow.session import new_work_path, read_table
@@ -84,12 +84,12 @@ def run_project_keyed_partial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sale price per main fuel."""
-    return fuels(_quotes(spark, data_dir)).groupBy("product").agg(F.avg("price").alias("mean_price"))
+    return fuels(_quotes(spark, data_dir)).groupBy("product").agg(exact_mean("price").alias("mean_price"))
 
 
 def run_group_mean_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sale price per (state, fuel); a null state is a group."""
-    return fuels(_quotes(spark, data_dir)).groupBy("state", "product").agg(F.avg("price").alias("mean_price"))
+    return fuels(_quotes(spark, data_dir)).groupBy("state", "product").agg(exact_mean("price").alias("mean_price"))
 
 
 def run_group_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from precoflow.operators.ranking import (
     competition_rank, number_bounded, positions, preview, top_k, top_k_per_group,
 )
-from precoflow.operators.stats import approx_distribution, exact_distribution, summary
+from precoflow.operators.stats import approx_distribution, exact_distribution, exact_mean, summary
 from precoflow.plans.quotes import DIESELS, MAIN_FUELS, STATION_FUELS, base_quotes, fuels, read_quotes
 
 MEDIAN = {"median_price": 0.5}
@@ -55,7 +55,7 @@ def product_price_stats_by_state(quotes: DataFrame, products=MAIN_FUELS) -> Data
 
 
 def _group_mean(rows: DataFrame, keys) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.avg("price").alias("mean_price"))
+    return rows.groupBy(*keys).agg(exact_mean("price").alias("mean_price"))
 
 
 def top_stations(quotes: DataFrame, state: str = "SP", products=STATION_FUELS, k: int = 3) -> DataFrame:
@@ -85,7 +85,7 @@ def brand_max_price_preview(quotes: DataFrame, lines: int = 20, **kw) -> DataFra
 
 def _diesel_city_means(quotes: DataFrame, product: str = "DIESEL") -> DataFrame:
     rows = fuels(quotes, [product]).where(F.col("price").isNotNull())
-    return rows.groupBy("city").agg(F.count(F.lit(1)).alias("quotes"), F.avg("price").alias("mean_price"))
+    return rows.groupBy("city").agg(F.count(F.lit(1)).alias("quotes"), exact_mean("price").alias("mean_price"))
 
 
 def most_expensive_city(quotes: DataFrame, product: str = "DIESEL") -> DataFrame:
@@ -121,14 +121,14 @@ def top_districts(quotes: DataFrame, city: str = "RECIFE", products=DIESELS, k:
 def station_product_mean(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
     """Per (station registry number, fuel): rows, priced rows and mean."""
     return fuels(quotes, products).groupBy("station_tax_id", "product").agg(
-        F.count(F.lit(1)).alias("quotes"), F.count("price").alias("priced"), F.avg("price").alias("mean_price")
+        F.count(F.lit(1)).alias("quotes"), F.count("price").alias("priced"), exact_mean("price").alias("mean_price")
     )
 
 
 def state_product_mean(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
     """Per (state as written, fuel): rows and mean."""
     return fuels(quotes, products).groupBy("state", "product").agg(
-        F.count(F.lit(1)).alias("quotes"), F.avg("price").alias("mean_price")
+        F.count(F.lit(1)).alias("quotes"), exact_mean("price").alias("mean_price")
     )
 
 
@@ -136,7 +136,7 @@ def city_product_mean(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
     """Per (state, city, fuel): rows, mean, lowest and highest price."""
     return fuels(quotes, products).groupBy("state", "city", "product").agg(
         F.count(F.lit(1)).alias("quotes"),
-        F.avg("price").alias("mean_price"),
+        exact_mean("price").alias("mean_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
@@ -213,7 +213,7 @@ def brand_price_ranking(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
     """Brands ranked nationally per fuel by mean, most expensive first."""
     rows = fuels(quotes, products).where(F.col("price").isNotNull())
     means = rows.groupBy("product", "brand").agg(
-        F.count(F.lit(1)).alias("quotes"), F.avg("price").alias("mean_price")
+        F.count(F.lit(1)).alias("quotes"), exact_mean("price").alias("mean_price")
     )
     ranked = competition_rank(means, ["product"], [F.col("mean_price").desc()])
     return ranked.select("product", "brand", "quotes", "mean_price", F.col("rank").cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from precoflow.functions.prices import collection_date
-from precoflow.operators.stats import exact_distribution
+from precoflow.operators.stats import exact_distribution, exact_mean
 from precoflow.plans.quotes import MAIN_FUELS, fuels, read_quotes
 
 
@@ -29,14 +29,14 @@ def monthly_state_product_mean(quotes: DataFrame, products=MAIN_FUELS) -> DataFr
     """Per (state, fuel, month): priced rows and mean; undated rows left out."""
     rows = _dated(quotes, products).where(F.col("price").isNotNull() & F.col("_date").isNotNull())
     return rows.groupBy("state", "product", F.trunc("_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("quotes"), F.avg("price").alias("mean_price")
+        F.count(F.lit(1)).alias("quotes"), exact_mean("price").alias("mean_price")
     )
 
 
 def product_yearly_change(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
     """Per (fuel, year): mean, the previous calendar year's mean and the change."""
     rows = _dated(quotes, products).where(F.col("price").isNotNull() & F.col("_date").isNotNull())
-    means = rows.groupBy("product", F.year("_date").alias("year")).agg(F.avg("price").alias("mean_price"))
+    means = rows.groupBy("product", F.year("_date").alias("year")).agg(exact_mean("price").alias("mean_price"))
     w = Window.partitionBy("product").orderBy("year")
     prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("mean_price").over(w))
     out = means.withColumn("prev_mean", prev)
@@ -73,7 +73,7 @@ def station_price_changes(quotes: DataFrame, products=MAIN_FUELS) -> DataFrame:
         F.col("price").isNotNull() & F.col("_date").isNotNull() & F.col("station_tax_id").isNotNull()
     )
     daily = rows.groupBy("station_tax_id", "product", F.col("_date").alias("collected")).agg(
-        F.avg("price").alias("price")
+        exact_mean("price").alias("price")
     )
     w = Window.partitionBy("station_tax_id", "product").orderBy("collected")
     with_prev = daily.select(
@@ -106,7 +106,7 @@ def weekly_state_price_index(quotes: DataFrame, products=MAIN_FUELS) -> DataFram
     rows = _dated(quotes, products).where(F.col("price").isNotNull() & F.col("_date").isNotNull())
     monday = F.date_sub(F.col("_date"), (F.dayofweek("_date") + 5) % 7)
     weekly = rows.groupBy("state", monday.alias("week"), "product").agg(
-        F.avg("price").alias("mean_price"), F.count(F.lit(1)).alias("quotes")
+        exact_mean("price").alias("mean_price"), F.count(F.lit(1)).alias("quotes")
     )
     per_state = Window.partitionBy("state")
     weight = F.sum("quotes").over(Window.partitionBy("state", "product")) / F.sum("quotes").over(per_state)
@@ -156,7 +156,7 @@ def station_competition_index(quotes: DataFrame, products=MAIN_FUELS, margin: fl
     )
     monday = F.date_sub(F.col("_date"), (F.dayofweek("_date") + 5) % 7)
     weekly = rows.groupBy("state", "city", "product", monday.alias("week"), "station_tax_id").agg(
-        F.avg("price").alias("mean_price")
+        exact_mean("price").alias("mean_price")
     )
     cheapest = F.min("mean_price").over(Window.partitionBy("state", "city", "product", "week"))
     marked = weekly.withColumn("cheapest", cheapest)

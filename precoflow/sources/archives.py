@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import os
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -59,7 +60,10 @@ def _file_members(zf: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [info for info in zf.infolist() if not info.is_dir()]
 
 
-_READ_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError)
+# RuntimeError is what an encrypted member raises.
+_READ_ERRORS = (
+    zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, EOFError, ValueError, NotImplementedError, RuntimeError,
+)
 
 
 def _status_row(path: str, status: str) -> dict:
@@ -69,8 +73,8 @@ def _status_row(path: str, status: str) -> dict:
 
 def _expand_one(path: str, content: bytes) -> Iterator[dict]:
     """Rows for one archive, member by member: its file members, or one
-    'empty'/'error' row. A member that fails to decompress ends the archive
-    with an 'error' row after the members already read."""
+    'empty'/'error' row. A damaged or encrypted member gives an 'error' row with
+    its name and no content; the members after it are still read."""
     stem = _splitext(os.path.basename(path))[0]
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
@@ -88,11 +92,11 @@ def _expand_one(path: str, content: bytes) -> Iterator[dict]:
             name = f"{stem}{ext}" if total == 1 else f"{stem}_{idx}{ext}"
             try:
                 data = zf.read(info)
+                status = "ok"
             except _READ_ERRORS:
-                yield _status_row(path, "error")
-                return
+                data, status = None, "error"
             yield {"archive": path, "idx": idx, "total": total, "member": info.filename,
-                   "file_name": name, "content": data, "status": "ok"}
+                   "file_name": name, "content": data, "status": status}
 
 
 def _emit(rows: list[dict], columns: list[str]) -> pd.DataFrame:
@@ -124,15 +128,16 @@ def expand_archives(archives: DataFrame, path_col: str = "path", content_col: st
     inner folders are dropped from names and nested ZIPs stay members. An
     archive without file members gives one row with status 'empty', one that
     cannot be read gives one row with status 'error', both with idx and total
-    0; neither stops the others.
+    0. A member that cannot be read keeps its row, with status 'error' and null
+    content. None of these stops the others.
     """
     return zip_inputs(archives, path_col, content_col).mapInPandas(_expand_batches, MEMBER_SCHEMA)
 
 
 def _member_lines(path: str, content: bytes, suffix: str) -> Iterator[tuple]:
     """Text lines of the members ending in ``suffix``, streamed one line at a
-    time; an archive that cannot be opened gives nothing, and a member that
-    fails part-way ends the archive there."""
+    time. An archive that cannot be opened gives nothing, nor does a member that
+    cannot be read to its end: each is read through once before any line leaves."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         members = _file_members(zf)
@@ -142,16 +147,26 @@ def _member_lines(path: str, content: bytes, suffix: str) -> Iterator[tuple]:
         for idx, info in enumerate(members, start=1):
             if not info.filename.lower().endswith(suffix):
                 continue
-            try:
-                with zf.open(info) as stream:
-                    for line_no, raw in enumerate(stream, start=1):
-                        if raw.endswith(b"\n"):
-                            raw = raw[:-1]
-                        if raw.endswith(b"\r"):
-                            raw = raw[:-1]
-                        yield (path, idx, info.filename, line_no, raw.decode("utf-8", errors="replace"))
-            except _READ_ERRORS:
-                return
+            if not _is_whole(zf, info):
+                continue
+            with zf.open(info) as stream:
+                for line_no, raw in enumerate(stream, start=1):
+                    if raw.endswith(b"\n"):
+                        raw = raw[:-1]
+                    if raw.endswith(b"\r"):
+                        raw = raw[:-1]
+                    yield (path, idx, info.filename, line_no, raw.decode("utf-8", errors="replace"))
+
+
+def _is_whole(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
+    """Whether a member can be read to its end and matches its checksum."""
+    try:
+        with zf.open(info) as stream:
+            while stream.read(1 << 20):
+                pass
+    except _READ_ERRORS:
+        return False
+    return True
 
 
 def _line_batches(suffix: str):

@@ -55,10 +55,10 @@ def field(i: int, fields: str = "fields") -> Column:
 def is_header(fields: str = "fields", line: str | None = None) -> Column:
     """True for a header line: field 1 equals the state label (never null).
 
-    With ``line``, a substring test on the raw line runs first, so the split
+    With ``line``, a substring test on the line without quotes runs first, so the split
     is only consulted for lines that can be headers."""
     exact = F.coalesce(field(STATE_FIELD, fields) == STATE_LABEL, F.lit(False))
-    return exact if line is None else F.col(line).contains(STATE_LABEL) & exact
+    return exact if line is None else F.replace(F.col(line), F.lit('"'), F.lit("")).contains(STATE_LABEL) & exact
 
 
 def is_blank(line: str = "line") -> Column:

@@ -13,7 +13,11 @@ from precoflow.streaming import pipelines as P
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table's files as a stream, whether it is one file or a folder of them."""
     schema = read_table(spark, data_dir, name).schema
+    table = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if P.is_folder(spark, table):
+        return P.file_stream(spark, table, schema)
     return P.file_stream(spark, data_dir, schema, glob=f"{name}.parquet")
 
 

@@ -184,3 +184,29 @@ def test_read_archives_from_a_folder(spark, scratch):
     archives = read_archives(spark, folder)
     got = sorted((os.path.basename(r.archive), r.file_name, r.content) for r in expand_archives(archives).collect())
     assert got == [("B.ZIP", "B_1.txt", b"2"), ("B.ZIP", "B_2.csv", b"3"), ("a.zip", "a.csv", b"1")]
+
+
+def _spoilt(kind: str) -> bytes:
+    """A made-up archive of a.csv, b.csv and c.csv whose second member cannot be read."""
+    data = bytearray(_zip([("a.csv", b"a1\na2\n"), ("b.csv", b"b1\n" * 500), ("c.csv", b"c1\n")]))
+    local = data.index(b"b.csv")
+    entry = data.index(b"b.csv", local + 5) - 46
+    if kind == "checksum":
+        data[entry + 16] ^= 255
+    elif kind == "encrypted":
+        data[entry + 8] |= 1
+        data[local - 30 + 6] |= 1
+    else:
+        data[local + 5 : local + 9] = b"\xff\xff\xff\xff"
+    return bytes(data)
+
+
+def test_one_unreadable_member_leaves_the_others(spark):
+    archives = spark.createDataFrame([(f"in/{k}.zip", _spoilt(k)) for k in ("checksum", "encrypted", "corrupt")], "path string, content binary")
+    got = {(r.archive, r.idx): (r.file_name, r.status, r.content) for r in expand_archives(archives).collect()}
+    for kind in ("checksum", "encrypted", "corrupt"):
+        assert got[f"in/{kind}.zip", 1] == (f"{kind}_1.csv", "ok", b"a1\na2\n")
+        assert got[f"in/{kind}.zip", 2] == (f"{kind}_2.csv", "error", None)
+        assert got[f"in/{kind}.zip", 3] == (f"{kind}_3.csv", "ok", b"c1\n")
+    lines = [(r.archive, r.member, r.line) for r in archive_member_lines(archives).collect()]
+    assert sorted(lines) == sorted((f"in/{k}.zip", f"{m}.csv", t) for k in ("checksum", "encrypted", "corrupt") for m, t in (("a", "a1"), ("a", "a2"), ("c", "c1")))

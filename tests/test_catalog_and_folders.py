@@ -93,14 +93,17 @@ def test_download_outcomes_and_names(spark):
 
 def test_canonical_names_on_the_log_match_python(spark, data_root):
     import os
+    import unicodedata
 
-    from precoflow.functions.text import canonical_stem_text
+    def stem(title):
+        marked = "".join("_" if c in '<>:"/\\|?*' else c for c in title).strip()
+        return "".join(c for c in unicodedata.normalize("NFKD", "_".join(marked.split(" "))) if c.isascii() and (c.isalnum() or c in "_."))
 
     log = spark.read.parquet(f"{data_root}/odd/download_log.parquet")
     got = {(r.title, r.path): r.file_name for r in downloads.canonical_file_names(log).collect()}
     expect = {}
     for r in log.where("finished_at IS NOT NULL").collect():
-        expect[(r.title, r.path)] = canonical_stem_text(r.title) + os.path.splitext(os.path.basename(r.path))[1]
+        expect[(r.title, r.path)] = stem(r.title) + os.path.splitext(os.path.basename(r.path))[1]
     assert got == expect
 
 
@@ -111,3 +114,11 @@ def test_headings_ignore_comments_and_decode_references():
         "<div><h4>B</h4><button>Acessar o recurso</button><div><h4>C</h4></div></div>"
     )
     assert page_headings(html) == [("Combustíveis  Automotivos & 2023", False), ("B", True), ("C", False)]
+
+
+def test_headings_survive_misnested_markup():
+    assert page_headings("<div><span><div><h4>A</h4></span></div><button>Acessar o recurso</button></div>") == [("A", False)]
+    assert page_headings("<div><b><div><h4>A</h4></b><button>Acessar o recurso</button></div></div>") == [("A", True)]
+    assert page_headings("<div><h4>A</h3>more<button>Acessar o recurso</button></div>") == [("A", True)]
+    cell = "<div><table><tr><td></div><h4>A</h4></td></tr></table><button>Acessar o recurso</button></div>"
+    assert page_headings(cell) == [("A", True)]

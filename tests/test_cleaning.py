@@ -3,7 +3,7 @@
 import pytest
 
 from precoflow.functions.prices import collection_date, currency_price, plain_price
-from precoflow.functions.text import canonical_stem_text, file_extension, path_stem, two_decimals
+from precoflow.functions.text import canonical_stem, file_extension, path_stem, two_decimals
 from precoflow.plans.family_means import merge_partial_lines
 from precoflow.sources.partials import scan_partials
 
@@ -82,17 +82,9 @@ def test_partials_scan_keeps_task_and_repeats(spark):
         ('a<b>c:d"e/f\\g|h?i*j', "a_b_c_d_e_f_g_h_i_j"),
     ],
 )
-def test_canonical_stem(title, stem):
-    assert canonical_stem_text(title) == stem
-
-
-def test_canonical_stem_column_matches_python(spark):
-    from precoflow.functions.text import canonical_stem
-
-    titles = ["1º Sem 2020 - Combustíveis Automotivos", "ﬁnal 2021 – x ª", None, "  Série <2020> | y "]
-    df = spark.createDataFrame([(t,) for t in titles], "t string")
-    got = [r[0] for r in df.select(canonical_stem("t")).collect()]
-    assert got == [canonical_stem_text(t) for t in titles]
+def test_canonical_stem(spark, title, stem):
+    df = spark.createDataFrame([(title,), (None,)], "t string")
+    assert [r[0] for r in df.select(canonical_stem("t")).collect()] == [stem, None]
 
 
 def test_extensions_follow_splitext(spark):
