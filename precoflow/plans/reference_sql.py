@@ -131,25 +131,25 @@ FROM priced WHERE plain_price IS NOT NULL"""
 
 SQL["product_price_stats"] = f"""
 WITH {PRICED_QUOTES.strip()}
-SELECT product, avg(price) AS mean_price, quantile_disc(price, 0.5) AS median_price,
+SELECT product, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price, quantile_disc(price, 0.5) AS median_price,
        stddev_samp(price) AS stddev_price
 FROM priced WHERE product IN {MAIN_FUELS} GROUP BY product"""
 
 SQL["product_price_stats_by_state"] = f"""
 WITH {PRICED_QUOTES.strip()}
-SELECT state, product, avg(price) AS mean_price, quantile_disc(price, 0.5) AS median_price,
+SELECT state, product, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price, quantile_disc(price, 0.5) AS median_price,
        stddev_samp(price) AS stddev_price
 FROM priced WHERE product IN {MAIN_FUELS} GROUP BY state, product"""
 
 SQL["top_stations"] = f"""
 WITH {PRICED_QUOTES.strip()}
-SELECT station, avg(price) AS mean_price FROM priced
+SELECT station, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced
 WHERE state = 'SP' AND product IN {STATION_FUELS}
 GROUP BY station ORDER BY mean_price DESC NULLS LAST, station ASC NULLS LAST LIMIT 3"""
 
 SQL["top_state_product"] = f"""
 WITH {PRICED_QUOTES.strip()}
-SELECT state, product, avg(price) AS mean_price FROM priced WHERE product IN {DIESELS}
+SELECT state, product, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced WHERE product IN {DIESELS}
 GROUP BY state, product
 ORDER BY mean_price DESC NULLS LAST, state ASC NULLS LAST, product ASC NULLS LAST LIMIT 1"""
 
@@ -172,7 +172,7 @@ FROM b ORDER BY line LIMIT 20"""
 DIESEL_CITY_MEANS = f"""
 WITH {PRICED_QUOTES.strip()},
 c AS (
-  SELECT city, count(*) AS quotes, avg(price) AS mean_price FROM priced
+  SELECT city, count(*) AS quotes, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced
   WHERE product = 'DIESEL' AND price IS NOT NULL GROUP BY city
 )"""
 
@@ -190,24 +190,24 @@ FROM c"""
 
 SQL["top_districts"] = f"""
 WITH {PRICED_QUOTES.strip()}
-SELECT district, product, avg(price) AS mean_price FROM priced
+SELECT district, product, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced
 WHERE city = 'RECIFE' AND product IN {DIESELS}
 GROUP BY district, product
 ORDER BY mean_price DESC NULLS LAST, district ASC NULLS LAST, product ASC LIMIT 3"""
 
 SQL["station_product_mean"] = f"""
 WITH {PRICED_QUOTES.strip()}
-SELECT station_tax_id, product, count(*) AS quotes, count(price) AS priced, avg(price) AS mean_price
+SELECT station_tax_id, product, count(*) AS quotes, count(price) AS priced, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price
 FROM priced WHERE product IN {MAIN_FUELS} GROUP BY station_tax_id, product"""
 
 SQL["state_product_mean"] = f"""
 WITH {PRICED_QUOTES.strip()}
-SELECT state, product, count(*) AS quotes, avg(price) AS mean_price
+SELECT state, product, count(*) AS quotes, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price
 FROM priced WHERE product IN {MAIN_FUELS} GROUP BY state, product"""
 
 SQL["city_product_mean"] = f"""
 WITH {PRICED_QUOTES.strip()}
-SELECT state, city, product, count(*) AS quotes, avg(price) AS mean_price,
+SELECT state, city, product, count(*) AS quotes, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price,
        min(price) AS min_price, max(price) AS max_price
 FROM priced WHERE product IN {MAIN_FUELS} GROUP BY state, city, product"""
 
@@ -230,7 +230,7 @@ FROM priced WHERE product IN {MAIN_FUELS} GROUP BY state, brand"""
 SQL["top_stations_per_state"] = f"""
 WITH {PRICED_QUOTES.strip()},
 m AS (
-  SELECT state, station, avg(price) AS mean_price FROM priced
+  SELECT state, station, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced
   WHERE product IN {STATION_FUELS} GROUP BY state, station
 ),
 r AS (
@@ -242,7 +242,7 @@ SELECT state, CAST(rn AS INTEGER) AS rank, station, mean_price FROM r WHERE rn <
 SQL["cheapest_stations_per_city"] = f"""
 WITH {PRICED_QUOTES.strip()},
 m AS (
-  SELECT state, city, product, station_tax_id, avg(price) AS mean_price FROM priced
+  SELECT state, city, product, station_tax_id, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced
   WHERE product IN {MAIN_FUELS} AND price IS NOT NULL GROUP BY state, city, product, station_tax_id
 ),
 r AS (
@@ -254,7 +254,7 @@ SELECT state, city, product, CAST(rn AS INTEGER) AS rank, station_tax_id, mean_p
 SQL["station_rank_in_state"] = f"""
 WITH {PRICED_QUOTES.strip()},
 m AS (
-  SELECT state, product, station_tax_id, avg(price) AS mean_price FROM priced
+  SELECT state, product, station_tax_id, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced
   WHERE product IN {MAIN_FUELS} AND price IS NOT NULL GROUP BY state, product, station_tax_id
 )
 SELECT state, product, station_tax_id, mean_price,
@@ -265,7 +265,7 @@ FROM m"""
 SQL["cheapest_city_per_state"] = f"""
 WITH {PRICED_QUOTES.strip()},
 m AS (
-  SELECT state, city, avg(price) AS mean_price FROM priced
+  SELECT state, city, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced
   WHERE product = 'DIESEL' AND price IS NOT NULL GROUP BY state, city
 ),
 r AS (
@@ -276,7 +276,7 @@ SELECT state, city, mean_price FROM r WHERE rn = 1"""
 SQL["top_districts_per_city"] = f"""
 WITH {PRICED_QUOTES.strip()},
 m AS (
-  SELECT city, district, product, avg(price) AS mean_price FROM priced
+  SELECT city, district, product, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced
   WHERE product IN {DIESELS} GROUP BY city, district, product
 ),
 r AS (
@@ -288,7 +288,7 @@ SELECT city, CAST(rn AS INTEGER) AS rank, district, product, mean_price FROM r W
 SQL["brand_price_ranking"] = f"""
 WITH {PRICED_QUOTES.strip()},
 m AS (
-  SELECT product, brand, count(*) AS quotes, avg(price) AS mean_price FROM priced
+  SELECT product, brand, count(*) AS quotes, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced
   WHERE product IN {MAIN_FUELS} AND price IS NOT NULL GROUP BY product, brand
 )
 SELECT product, brand, quotes, mean_price,
@@ -298,7 +298,7 @@ FROM m"""
 SQL["state_ranking_by_product"] = f"""
 WITH {PRICED_QUOTES.strip()},
 m AS (
-  SELECT product, state, avg(price) AS mean_price FROM priced
+  SELECT product, state, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced
   WHERE product IN {MAIN_FUELS} AND price IS NOT NULL GROUP BY product, state
 )
 SELECT product, state, mean_price,
@@ -308,14 +308,14 @@ FROM m"""
 SQL["yearly_product_stats"] = f"""
 WITH {PRICED_QUOTES.strip()}
 SELECT CAST(year(collected_date) AS INTEGER) AS year, product, count(*) AS quotes,
-       avg(price) AS mean_price, quantile_disc(price, 0.5) AS median_price,
+       avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price, quantile_disc(price, 0.5) AS median_price,
        stddev_samp(price) AS stddev_price
 FROM priced WHERE product IN {MAIN_FUELS} GROUP BY ALL"""
 
 SQL["monthly_state_product_mean"] = f"""
 WITH {PRICED_QUOTES.strip()}
 SELECT state, product, CAST(date_trunc('month', collected_date) AS DATE) AS month,
-       count(*) AS quotes, avg(price) AS mean_price
+       count(*) AS quotes, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price
 FROM priced
 WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND collected_date IS NOT NULL
 GROUP BY ALL"""
@@ -323,7 +323,7 @@ GROUP BY ALL"""
 SQL["product_yearly_change"] = f"""
 WITH {PRICED_QUOTES.strip()},
 m AS (
-  SELECT product, CAST(year(collected_date) AS INTEGER) AS year, avg(price) AS mean_price FROM priced
+  SELECT product, CAST(year(collected_date) AS INTEGER) AS year, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced
   WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND collected_date IS NOT NULL GROUP BY ALL
 )
 SELECT a.product, a.year, a.mean_price, b.mean_price AS prev_mean, a.mean_price - b.mean_price AS change
@@ -507,16 +507,16 @@ FROM g LEFT JOIN fin f ON f.page_id = g.page_id AND f.title IS NOT DISTINCT FROM
 
 SQL["streaming_product_stats"] = f"""
 WITH {PRICED_QUOTES.strip()}
-SELECT product, count(*) AS quotes, count(price) AS priced, avg(price) AS mean_price,
+SELECT product, count(*) AS quotes, count(price) AS priced, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price,
        stddev_samp(price) AS stddev_price
 FROM priced WHERE product IN {MAIN_FUELS} GROUP BY product"""
 
 SQL["brand_unbranded_gap"] = f"""
 WITH {PRICED_QUOTES.strip()}
 SELECT state, product,
-  count_if(brand <> 'BRANCA') AS branded_quotes, avg(price) FILTER (WHERE brand <> 'BRANCA') AS branded_mean,
-  count_if(brand = 'BRANCA') AS unbranded_quotes, avg(price) FILTER (WHERE brand = 'BRANCA') AS unbranded_mean,
-  avg(price) FILTER (WHERE brand <> 'BRANCA') - avg(price) FILTER (WHERE brand = 'BRANCA') AS gap
+  count_if(brand <> 'BRANCA') AS branded_quotes, avg(TRY_CAST(price AS DECIMAL(28,10))) FILTER (WHERE brand <> 'BRANCA') AS branded_mean,
+  count_if(brand = 'BRANCA') AS unbranded_quotes, avg(TRY_CAST(price AS DECIMAL(28,10))) FILTER (WHERE brand = 'BRANCA') AS unbranded_mean,
+  avg(TRY_CAST(price AS DECIMAL(28,10))) FILTER (WHERE brand <> 'BRANCA') - avg(TRY_CAST(price AS DECIMAL(28,10))) FILTER (WHERE brand = 'BRANCA') AS gap
 FROM priced
 WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND brand IS NOT NULL
 GROUP BY state, product"""
@@ -541,7 +541,7 @@ FROM s WHERE score > 5"""
 SQL["station_price_changes"] = f"""
 WITH {PRICED_QUOTES.strip()},
 daily AS (
-  SELECT station_tax_id, product, collected_date AS collected, avg(price) AS price FROM priced
+  SELECT station_tax_id, product, collected_date AS collected, avg(TRY_CAST(price AS DECIMAL(28,10))) AS price FROM priced
   WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND collected_date IS NOT NULL
     AND station_tax_id IS NOT NULL
   GROUP BY ALL
@@ -584,11 +584,11 @@ WHERE upper(trim(state, {WHITESPACE})) = 'SP' AND upper(product) LIKE '%DIESEL%'
 
 SQL["group_mean"] = f"""
 WITH {PRICED_QUOTES.strip()}
-SELECT product, avg(price) AS mean_price FROM priced WHERE product IN {MAIN_FUELS} GROUP BY product"""
+SELECT product, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced WHERE product IN {MAIN_FUELS} GROUP BY product"""
 
 SQL["group_mean_multi_key"] = f"""
 WITH {PRICED_QUOTES.strip()}
-SELECT state, product, avg(price) AS mean_price FROM priced WHERE product IN {MAIN_FUELS}
+SELECT state, product, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced WHERE product IN {MAIN_FUELS}
 GROUP BY state, product"""
 
 SQL["group_stddev"] = f"""
@@ -608,7 +608,7 @@ GROUP BY brand ORDER BY max_price DESC NULLS LAST, brand ASC NULLS LAST"""
 MEANS_BY_STATE_PRODUCT = f"""
 WITH {PRICED_QUOTES.strip()},
 m AS (
-  SELECT state, product, avg(price) AS mean_price FROM priced WHERE product IN {MAIN_FUELS}
+  SELECT state, product, avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price FROM priced WHERE product IN {MAIN_FUELS}
   GROUP BY state, product
 )"""
 
@@ -649,7 +649,7 @@ SQL["weekly_state_price_index"] = f"""
 WITH {PRICED_QUOTES.strip()},
 weekly AS (
   SELECT state, CAST(date_trunc('week', collected_date) AS DATE) AS week, product,
-         avg(price) AS mean_price, count(*) AS quotes
+         avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price, count(*) AS quotes
   FROM priced
   WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND collected_date IS NOT NULL
   GROUP BY ALL
@@ -690,7 +690,7 @@ SQL["station_competition_index"] = f"""
 WITH {PRICED_QUOTES.strip()},
 weekly AS (
   SELECT state, city, product, CAST(date_trunc('week', collected_date) AS DATE) AS week, station_tax_id,
-         avg(price) AS mean_price
+         avg(TRY_CAST(price AS DECIMAL(28,10))) AS mean_price
   FROM priced
   WHERE product IN {MAIN_FUELS} AND price IS NOT NULL AND collected_date IS NOT NULL
     AND station_tax_id IS NOT NULL

@@ -40,6 +40,19 @@ def normalise(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
+def _close(a: tuple, b: tuple, digits: int) -> bool:
+    """Whether two rounded rows differ by no more than one unit in a number's last digit."""
+    unit = 1.01 * 10.0**-digits
+    return all(abs(x - y) <= unit if isinstance(x, float) and isinstance(y, float) else x == y for x, y in zip(a, b))
+
+
 def diff(spark_rows, duck_rows, digits: int = 6) -> tuple[Counter, Counter]:
+    """Rows that only one side has. A number halfway between two roundings may go either way."""
     a, b = normalise(spark_rows, digits), normalise(duck_rows, digits)
-    return a - b, b - a
+    extra, missing = a - b, b - a
+    for row in list(extra):
+        for other in list(missing):
+            if _close(row, other, digits) and (n := min(extra[row], missing[other])):
+                extra[row] -= n
+                missing[other] -= n
+    return +extra, +missing
