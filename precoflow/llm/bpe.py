@@ -34,7 +34,7 @@ NO_MERGE = 1 << 62
 CACHED_BYTES = 128
 CACHED_RUNS = 1 << 19
 # White space as Unicode defines it, without the control characters that str.isspace() adds.
-SPACE = r"\t-\r \x85\xA0  -     　"
+SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 @cache
