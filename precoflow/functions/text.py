@@ -81,6 +81,11 @@ FORBIDDEN_IN_NAMES = '<>:"/\\|?*'
 _EDGE_SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 
+def strip_spaces(c: Column | str) -> Column:
+    """Remove outer white space of any kind, no-break spaces included."""
+    return F.regexp_replace(_col(c), f"^{_EDGE_SPACE}|{_EDGE_SPACE}$", "")
+
+
 @F.pandas_udf(T.StringType())
 def _decomposed(names: pd.Series) -> pd.Series:
     """Unicode compatibility decomposition (NFKD), which Spark lacks."""
@@ -92,5 +97,4 @@ def canonical_stem(title: Column | str) -> Column:
     become underscores, accents and every other character outside
     ``[a-zA-Z0-9_.]`` go. Underscores are not collapsed."""
     named = F.translate(_col(title), FORBIDDEN_IN_NAMES, "_" * len(FORBIDDEN_IN_NAMES))
-    trimmed = F.regexp_replace(named, f"^{_EDGE_SPACE}|{_EDGE_SPACE}$", "")
-    return F.regexp_replace(_decomposed(F.translate(trimmed, " ", "_")), "[^a-zA-Z0-9_.]", "")
+    return F.regexp_replace(_decomposed(F.translate(strip_spaces(named), " ", "_")), "[^a-zA-Z0-9_.]", "")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from precoflow.functions.prices import currency_price
 from precoflow.operators.stats import exact_distribution
-from precoflow.plans.family_means import state_family_mean
+from precoflow.plans.family_means import state_family_mean, write_tsv
 from precoflow.plans.quotes import MAIN_FUELS
-from precoflow.session import read_table
-from precoflow.sources.archives import archive_member_lines, expand_archives
+from precoflow.session import new_work_path, read_table
+from precoflow.sources.archives import archive_member_lines, expand_archives, landed_lines
 from precoflow.sources.lines import bind_named, data_lines
 
 ARCHIVE_PRICE_COLUMNS = ["state", "city", "station", "district", "product", "collected_on", "price_raw", "brand"]
@@ -68,3 +68,16 @@ def run_archive_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_zipped_state_family_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SP diesel mean computed straight from the CSV members of the landed ZIPs."""
     return zipped_state_family_mean(_archives(spark, data_dir))
+
+
+def run_landed_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lines of all landed price files, loose or zipped, as a table under the shared
+    folder and return it. The SP diesel mean computed from it and the files that could not
+    be read are stored beside it."""
+    stored, mean, problems = (new_work_path(spark, name) for name in ("landed-lines", "landed-lines-mean", "landed-lines-problems"))
+    landed_lines(_archives(spark, data_dir)).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    lines = rows.where("problem IS NULL").drop("problem")
+    write_tsv(state_family_mean(lines), ["key", "mean_text"], mean)
+    rows.where("problem IS NOT NULL").select("path", "file_name", "problem").write.parquet(problems)
+    return lines

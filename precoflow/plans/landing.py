@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from precoflow.session import new_work_path, read_table
 from precoflow.sources.lines import (
-    BOM, PRICE_COLUMNS, PRICE_HEADER, PRICE_HEADER_LABELS, drop_header_rows, drop_short_rows, named_scan,
-    positional_scan,
+    BOM, PRICE_COLUMNS, PRICE_HEADER, PRICE_HEADER_LABELS, bind_named, drop_header_rows, drop_short_rows, is_header,
+    named_scan, positional_scan, with_fields,
 )
 
 # All-string schema of a landed price file, named by its header labels.
@@ -57,6 +57,20 @@ def read_price_files(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     return _named_price_columns(_price_file_options(spark.read.schema(PRICE_FILE_SCHEMA), encoding).csv(path))
 
 
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text lines of every ``*.csv`` file (any case) in and below the folder ``path`` as
+    ``(file_name, line)``: what the raw-line jobs read, whatever the files' headers say."""
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.[cC][sS][vV]")
+    line = F.regexp_replace("value", "\r$", "")
+    return reader.text(path).select(F.col("_metadata.file_name").alias("file_name"), line.alias("line"))
+
+
+def read_landed_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """The price table held by a folder of landed files, headers left out wherever they stand."""
+    fields = with_fields(read_raw_lines(spark, path)).where(~is_header(line="line"))
+    return fields.select("file_name", *bind_named())
+
+
 def bulk_load(lines: DataFrame, table_path: str) -> DataFrame:
     """Store every data line once in a price table partitioned by state at
     ``table_path``; return ``(file_name, data_rows, header_ok)`` per landed
@@ -71,14 +85,10 @@ def bulk_load(lines: DataFrame, table_path: str) -> DataFrame:
     rows.hint("rebalance", "state").write.mode("errorifexists").partitionBy("state").parquet(table_path)
     stored = lines.sparkSession.read.schema(rows.schema).parquet(table_path)
     counts = stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"))
-    headers = lines.groupBy("file_name").agg(
-        F.coalesce(
-            F.max(F.when(F.col("line_no") == 1, F.regexp_replace("line", f"^{BOM}", "") == PRICE_HEADER)),
-            F.lit(False),
-        ).alias("header_ok")
-    )
-    return headers.join(counts, "file_name", "left").select(
-        "file_name", F.coalesce("data_rows", F.lit(0)).alias("data_rows"), "header_ok"
+    first = lines.where("line_no = 1").groupBy("file_name")
+    headers = first.agg(F.max(F.regexp_replace("line", f"^{BOM}", "") == PRICE_HEADER).alias("header_ok"))
+    return headers.join(counts, "file_name", "full").select(
+        "file_name", F.coalesce("data_rows", F.lit(0)).alias("data_rows"), F.coalesce("header_ok", F.lit(False)).alias("header_ok")
     )
 
 

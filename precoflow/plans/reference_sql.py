@@ -704,6 +704,24 @@ SELECT state, city, product, week, count(*) AS stations, min(cheapest) AS cheape
 FROM marked GROUP BY state, city, product, week"""
 
 
+SQL["corrected_prices"] = f"""
+WITH {PRICED_QUOTES.strip()},
+stated AS (
+  SELECT station_tax_id, upper(trim(product, {WHITESPACE})) AS product, collected_date AS day, price, source_file, landed_at
+  FROM priced
+  WHERE price IS NOT NULL AND collected_date IS NOT NULL AND station_tax_id IS NOT NULL
+    AND trim(product, {WHITESPACE}) <> ''
+),
+ordered AS (
+  SELECT *, row_number() OVER (k ORDER BY landed_at DESC, source_file DESC, price DESC) AS latest,
+         first_value(price) OVER (k ORDER BY landed_at, source_file, price) AS first_price
+  FROM stated WINDOW k AS (PARTITION BY station_tax_id, product, day)
+),
+versions AS (SELECT station_tax_id, product, day, count(DISTINCT price) AS versions FROM stated GROUP BY ALL)
+SELECT station_tax_id, product, day, price, first_price, versions, source_file, landed_at
+FROM ordered JOIN versions USING (station_tax_id, product, day) WHERE latest = 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
     return {name: sql.strip() for name, sql in SQL.items()}

@@ -9,6 +9,8 @@ nulls last, so results repeat exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from precoflow.operators.ranking import (
 )
 from precoflow.operators.stats import approx_distribution, exact_distribution, exact_mean, summary
 from precoflow.plans.quotes import DIESELS, MAIN_FUELS, STATION_FUELS, base_quotes, fuels, read_quotes
+from precoflow.session import checkpointed
 
 MEDIAN = {"median_price": 0.5}
 
@@ -244,27 +247,46 @@ def state_product_quantiles_approx(quotes: DataFrame, products=MAIN_FUELS, accur
     return stats.select("state", "product", F.col("n").alias("priced"), "p25", "p50", "p75")
 
 
-def fuel_report_suite(quotes: DataFrame, base_path: str | None = None) -> DataFrame:
+def _seven_reports(quotes: DataFrame) -> dict[str, DataFrame]:
+    """The report run's seven reports. The quotes are scanned and cleaned once; the reports
+    read the stored base (main fuels, seven columns, numeric price)."""
+    base = checkpointed(base_quotes(quotes))
+    return {
+        "product_price_stats": product_price_stats(base),
+        "top_stations": top_stations(base),
+        "top_state_product": top_state_product(base),
+        "brand_max_price": brand_max_price(base),
+        "most_expensive_city": most_expensive_city(base),
+        "cheapest_city": cheapest_city(base),
+        "top_districts": top_districts(base),
+    }
+
+
+def report_values(quotes: DataFrame) -> DataFrame:
+    """The seven reports as ``(report, name, product, value)``, one row per figure."""
+    frames = _seven_reports(quotes)
+    shown = [
+        ("product_mean", "product_price_stats", None, "mean_price"), ("product_median", "product_price_stats", None, "median_price"),
+        ("product_stddev", "product_price_stats", None, "stddev_price"), ("top_stations", "top_stations", "station", "mean_price"),
+        ("brand_max", "brand_max_price", "brand", "max_price"), ("top_state", "top_state_product", "state", "mean_price"),
+        ("dearest_city", "most_expensive_city", "city", "mean_price"), ("cheapest_city", "cheapest_city", "city", "mean_price"),
+        ("top_districts", "top_districts", "district", "mean_price"),
+    ]
+    parts = []
+    for report, source, name, value in shown:
+        frame = frames[source]
+        product = F.col("product") if "product" in frame.columns else F.lit(None).cast("string")
+        named = F.col(name) if name else F.lit(None).cast("string")
+        parts.append(frame.select(F.lit(report).alias("report"), named.alias("name"), product.alias("product"), F.col(value).alias("value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fuel_report_suite(quotes: DataFrame) -> DataFrame:
     """The report run: all seven reports in one long table.
 
     Columns: ``report`` (its name), ``line`` (display order), the group keys a
-    report uses (others null) and its measures. With ``base_path``, the
-    cleaned base (main fuels, seven columns, numeric price) is first written
-    there as Parquet, so prices are cleaned once and the seven reports read a
-    smaller, pruned table; without it each report scans ``quotes`` itself.
-    """
-    if base_path is not None:
-        base_quotes(quotes).write.mode("errorifexists").parquet(base_path)
-        quotes = quotes.sparkSession.read.parquet(base_path)
-    frames = {
-        "product_price_stats": product_price_stats(quotes).orderBy("product"),
-        "top_stations": top_stations(quotes),
-        "top_state_product": top_state_product(quotes),
-        "brand_max_price": brand_max_price(quotes),
-        "most_expensive_city": most_expensive_city(quotes),
-        "cheapest_city": cheapest_city(quotes),
-        "top_districts": top_districts(quotes),
-    }
+    report uses (others null) and its measures."""
+    frames = _seven_reports(quotes)
     orders = {
         "product_price_stats": [_asc("product")],
         "top_stations": [_desc("mean_price"), _asc("station")],
@@ -297,10 +319,7 @@ def fuel_report_suite(quotes: DataFrame, base_path: str | None = None) -> DataFr
                 ],
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _runner(fn, **kw):
@@ -342,9 +361,6 @@ run_state_ranking_by_product = _runner(state_ranking_by_product)
 run_approx_distinct_stations = _runner(approx_distinct_stations)
 run_state_product_quantiles_approx = _runner(state_product_quantiles_approx, accuracy=100_000)
 
-# Writing the cleaned base first costs about what it saves for seven reports
-# (one write against six cleaning passes), so the run reads the quotes
-# directly; pass base_path when many more reports share the base.
 run_fuel_report_suite = _runner(fuel_report_suite)
 
 

@@ -14,7 +14,8 @@ import io
 import os
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ MEMBER_SCHEMA = (
     "content binary, status string"
 )
 LINE_SCHEMA = "archive string, idx int, member string, line_no bigint, line string"
+LANDED_LINE_SCHEMA = "path string, file_name string, line_no bigint, line string, problem string"
 
 # Flush an output batch once it holds this many rows or bytes.
 _BATCH_ROWS = 8192
@@ -71,6 +73,12 @@ def _status_row(path: str, status: str) -> dict:
             "content": None, "status": status}
 
 
+def _member_name(stem: str, member: str, idx: int, total: int) -> str:
+    """The file name of member ``idx`` of ``total`` in the archive called ``stem``."""
+    ext = _splitext(os.path.basename(member))[1]
+    return f"{stem}{ext}" if total == 1 else f"{stem}_{idx}{ext}"
+
+
 def _expand_one(path: str, content: bytes) -> Iterator[dict]:
     """Rows for one archive, member by member: its file members, or one
     'empty'/'error' row. A damaged or encrypted member gives an 'error' row with
@@ -88,8 +96,7 @@ def _expand_one(path: str, content: bytes) -> Iterator[dict]:
             yield _status_row(path, "empty")
             return
         for idx, info in enumerate(members, start=1):
-            ext = _splitext(os.path.basename(info.filename))[1]
-            name = f"{stem}{ext}" if total == 1 else f"{stem}_{idx}{ext}"
+            name = _member_name(stem, info.filename, idx, total)
             try:
                 data = zf.read(info)
                 status = "ok"
@@ -150,12 +157,40 @@ def _member_lines(path: str, content: bytes, suffix: str) -> Iterator[tuple]:
             if not _is_whole(zf, info):
                 continue
             with zf.open(info) as stream:
-                for line_no, raw in enumerate(stream, start=1):
-                    if raw.endswith(b"\n"):
-                        raw = raw[:-1]
-                    if raw.endswith(b"\r"):
-                        raw = raw[:-1]
-                    yield (path, idx, info.filename, line_no, raw.decode("utf-8", errors="replace"))
+                for line_no, line in _text_lines(stream):
+                    yield (path, idx, info.filename, line_no, line)
+
+
+def _text_lines(stream: IO[bytes]) -> Iterator[tuple[int, str]]:
+    """Numbered lines of UTF-8 text, without their line ends."""
+    for line_no, raw in enumerate(stream, start=1):
+        yield line_no, raw.removesuffix(b"\n").removesuffix(b"\r").decode("utf-8", errors="replace")
+
+
+def _landed_file_lines(path: str, content: bytes, suffix: str) -> Iterator[tuple]:
+    """Lines of one landed file, loose or zipped, or a row naming what can't be read."""
+    base = os.path.basename(path)
+    if base.lower().endswith(suffix):
+        for line_no, line in _text_lines(io.BytesIO(content)):
+            yield (path, base, line_no, line, None)
+        return
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        members = _file_members(zf)
+    except _READ_ERRORS:
+        yield (path, None, None, None, "unreadable archive")
+        return
+    with zf:
+        for idx, info in enumerate(members, start=1):
+            if not info.filename.lower().endswith(suffix):
+                continue
+            name = _member_name(_splitext(base)[0], info.filename, idx, len(members))
+            if not _is_whole(zf, info):
+                yield (path, name, None, None, "unreadable member")
+                continue
+            with zf.open(info) as stream:
+                for line_no, line in _text_lines(stream):
+                    yield (path, name, line_no, line, None)
 
 
 def _is_whole(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
@@ -169,14 +204,12 @@ def _is_whole(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
     return True
 
 
-def _line_batches(suffix: str):
-    columns = ["archive", "idx", "member", "line_no", "line"]
-
+def _line_batches(suffix: str, columns: list[str], lines_of: Callable[[str, bytes, str], Iterator[tuple]]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[tuple] = []
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                for row in _member_lines(path, bytes(content), suffix):
+                for row in lines_of(path, bytes(content), suffix):
                     out.append(row)
                     if len(out) >= _BATCH_ROWS:
                         yield pd.DataFrame(out, columns=columns)
@@ -198,5 +231,18 @@ def archive_member_lines(
     ``line_no`` counts from 1. Unreadable archives contribute nothing.
     """
     return zip_inputs(archives, path_col, content_col).mapInPandas(
-        _line_batches(suffix.lower()), LINE_SCHEMA
+        _line_batches(suffix.lower(), ["archive", "idx", "member", "line_no", "line"], _member_lines), LINE_SCHEMA
     )
+
+
+def landed_lines(landed: DataFrame, suffix: str = ".csv") -> DataFrame:
+    """Text lines of landed files whose name ends in ``suffix`` (any case), loose or in a ZIP:
+    ``path``, ``file_name``, ``line_no`` from 1 and ``line``. Members are named as in
+    :func:`expand_archives`; archives within archives stay closed.
+
+    An archive or member that can't be read whole has one row with a ``problem``
+    instead of lines."""
+    name = F.lower("path")
+    files = landed.where(name.endswith(suffix) | name.endswith(".zip")).select("path", "content")
+    columns = ["path", "file_name", "line_no", "line", "problem"]
+    return files.mapInPandas(_line_batches(suffix, columns, _landed_file_lines), LANDED_LINE_SCHEMA)

@@ -5,7 +5,7 @@ import os
 import zipfile
 
 from precoflow.plans.archive_jobs import archive_price_rows, archive_product_stats, zipped_state_family_mean
-from precoflow.sources.archives import archive_member_lines, expand_archives
+from precoflow.sources.archives import archive_member_lines, expand_archives, landed_lines
 from tests.fixtures import PRICE_CSV
 
 
@@ -210,3 +210,24 @@ def test_one_unreadable_member_leaves_the_others(spark):
         assert got[f"in/{kind}.zip", 3] == (f"{kind}_3.csv", "ok", b"c1\n")
     lines = [(r.archive, r.member, r.line) for r in archive_member_lines(archives).collect()]
     assert sorted(lines) == sorted((f"in/{k}.zip", f"{m}.csv", t) for k in ("checksum", "encrypted", "corrupt") for m, t in (("a", "a1"), ("a", "a2"), ("c", "c1")))
+
+
+def test_landed_lines_read_loose_and_zipped_files_and_name_what_is_broken(spark):
+    def zipped(**members):
+        held = io.BytesIO()
+        with zipfile.ZipFile(held, "w") as zf:
+            for name, text in members.items():
+                zf.writestr(name.replace("_", "."), text)
+        return held.getvalue()
+
+    damaged = zipped(a_csv="first\n", b_CSV="x\r\n\ny", c_txt="no").replace(b"first", b"fIrst")
+    rows = [
+        ("/in/loose.CSV", b"\xef\xbb\xbfa;b\r\nc\n"), ("/in/one.zip", zipped(only_csv="z")), ("/in/two.ZIP", damaged),
+        ("/in/bad.zip", b"not an archive"), ("/in/other.txt", b"a"), ("/in/empty.csv", b""),
+    ]
+    got = {tuple(r)[1:] for r in landed_lines(spark.createDataFrame(rows, "path string, content binary")).collect()}
+    assert got == {
+        ("loose.CSV", 1, "\ufeffa;b", None), ("loose.CSV", 2, "c", None), ("one.csv", 1, "z", None),
+        ("two_1.csv", None, None, "unreadable member"), ("two_2.CSV", 1, "x", None), ("two_2.CSV", 2, "", None),
+        ("two_2.CSV", 3, "y", None), (None, None, None, "unreadable archive"),
+    }

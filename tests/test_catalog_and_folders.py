@@ -3,7 +3,7 @@
 import datetime as dt
 
 from precoflow.operators import downloads, listings
-from precoflow.plans.catalog_jobs import catalog_download_plan, catalog_select
+from precoflow.plans.catalog_jobs import catalog_download_plan, catalog_select, download_backlog
 from precoflow.sources.catalog import catalog_entries, page_headings
 
 # A catalog page made up for the test.
@@ -122,3 +122,17 @@ def test_headings_survive_misnested_markup():
     assert page_headings("<div><h4>A</h3>more<button>Acessar o recurso</button></div>") == [("A", True)]
     cell = "<div><table><tr><td></div><h4>A</h4></td></tr></table><button>Acessar o recurso</button></div>"
     assert page_headings(cell) == [("A", True)]
+
+
+def test_download_backlog_counts_the_tries_left(spark):
+    name = "Combustíveis Automotivos"
+    titles = [f"2020/2021 {name}", f"2022 {name}", f"2023 {name}", f"2019 {name}", f"2024 {name}"]
+    entries = spark.createDataFrame(
+        [(1, i, t, i != 5) for i, t in enumerate([*titles, titles[0]], start=1)], "page_id long, position int, title string, has_resource boolean"
+    )
+    done = dt.datetime(2024, 1, 1)
+    log = spark.createDataFrame(
+        [(1, f" {titles[0]}\xa0", 1, None), (1, titles[0], 1, None), (1, titles[0], 2, None), (1, titles[1], 1, done), (2, titles[2], 1, done)],
+        "page_id long, title string, attempt int, finished_at timestamp",
+    )
+    assert sorted(map(tuple, download_backlog(entries, log).collect())) == [(1, titles[0], 2, 1), (1, titles[2], 0, 3)]

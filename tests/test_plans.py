@@ -61,3 +61,8 @@ def test_bulk_load_rebalances_by_state(spark, data_root):
 
     rows = named_scan(spark.read.parquet(f"{data_root}/sf0.001/price_lines.parquet")).hint("rebalance", "state")
     assert "REBALANCE_PARTITIONS_BY_COL" in plan(rows)
+
+
+def test_report_suite_scans_the_quotes_once(spark, data_root):
+    text = plan(reports.run_fuel_report_suite(spark, f"{data_root}/sf0.001"))
+    assert "FileScan" not in text

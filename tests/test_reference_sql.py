@@ -4,7 +4,7 @@ regular tables and on the small copy with nulls, repeats and repeated keys."""
 import pytest
 
 from precoflow.plans import (
-    audits, family_means, folder_jobs, landing, operator_jobs, outliers, quotes, reports, series,
+    audits, corrections, family_means, folder_jobs, landing, operator_jobs, outliers, quotes, reports, series,
 )
 from precoflow.plans.reference_sql import reference_sql
 from precoflow.streaming import jobs as streaming_jobs
@@ -72,6 +72,7 @@ JOBS = {
     "weekly_state_price_index": series.run_weekly_state_price_index,
     "state_price_dispersion": series.run_state_price_dispersion,
     "station_competition_index": series.run_station_competition_index,
+    "corrected_prices": corrections.run_corrected_prices,
     "tsv_sink": operator_jobs.run_tsv_sink,
     "report_preview": operator_jobs.run_report_preview,
     "filter_in_list": operator_jobs.run_filter_in_list,

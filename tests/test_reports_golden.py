@@ -100,12 +100,12 @@ def test_fuel_report_suite_holds_the_seven_reports(quotes):
     assert first.station == "POSTO C; LTDA" and first.mean_price == 7.0
 
 
-def test_report_suite_from_a_written_base_is_the_same(quotes, scratch):
-    import os
-
-    direct = sorted(tuple(r) for r in reports.fuel_report_suite(quotes).collect())
-    based = sorted(tuple(r) for r in reports.fuel_report_suite(quotes, base_path=os.path.join(scratch, "b")).collect())
-    assert direct == based
+def test_report_values_name_every_figure(quotes):
+    got = {(r.report, r.name, r.product): r.value for r in reports.report_values(quotes).collect()}
+    assert len(got) == 3 * 4 + 3 + 4 + 1 + 1 + 1 + 3
+    assert got["product_median", None, "ETANOL"] == 3.0
+    assert got["top_stations", "POSTO C; LTDA", None] == 7.0
+    assert got["dearest_city", "RECIFE", None] == 6.25 and got["top_state", "PI", "DIESEL"] == 7.5
 
 
 def test_reports_over_the_bulk_loaded_table(spark, scratch):
