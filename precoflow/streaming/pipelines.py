@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from precoflow.functions.text import two_decimals
 from precoflow.operators import listings
-from precoflow.operators.joins import join_small
+from precoflow.operators.joins import null_safe_join
 from precoflow.plans.family_means import family_partials
 from precoflow.plans.quotes import MAIN_FUELS, fuels
-from precoflow.sources.archives import expand_archives
+from precoflow.sources.archives import expand_archives, zip_inputs
 from precoflow.sources.lines import named_scan
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -86,7 +86,7 @@ def start_zip_expand(
     A streaming de-duplication on ``path`` (state: one key per archive)
     drops archives delivered again; the Parquet file sink commits each batch
     exactly once through its metadata log."""
-    once = archives_stream.dropDuplicates(["path"])
+    once = zip_inputs(archives_stream).dropDuplicates(["path"])
     members = expand_archives(once)
     writer = members.writeStream.format("parquet").option("path", table_path).outputMode("append")
     return _start(writer, checkpoint, trigger)
@@ -153,8 +153,8 @@ def _other_batches_with_name(spark: SparkSession, path: str, own: str) -> DataFr
 
 def ingest_batch(table_path: str, files_path: str, tag: str):
     """foreachBatch body of the incremental ingest: parse the batch's lines of
-    files not taken in before and write them, with the file list, into
-    folders named by the batch."""
+    files not taken in before and write them into folders named by the batch,
+    then the list of the files that gave lines."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -162,15 +162,11 @@ def ingest_batch(table_path: str, files_path: str, tag: str):
         lines = batch.dropDuplicates(["file_name", "line_no"])
         seen = _other_batches(spark, files_path, own)
         if seen is not None:
-            lines = join_small(lines, seen.distinct(), ["file_name"], "left_anti")
-        lines = lines.persist()
-        try:
-            named_scan(lines).write.mode("overwrite").parquet(_batch_folder(table_path, tag, batch_id))
-            lines.select("file_name").distinct().write.mode("overwrite").parquet(
-                _batch_folder(files_path, tag, batch_id)
-            )
-        finally:
-            lines.unpersist()
+            lines = null_safe_join(lines, seen.distinct(), ["file_name"], "left_anti")
+        stored = _batch_folder(table_path, tag, batch_id)
+        named_scan(lines).write.mode("overwrite").parquet(stored)
+        files = spark.read.parquet(stored).select("file_name").distinct()
+        files.write.mode("overwrite").parquet(_batch_folder(files_path, tag, batch_id))
 
     return run
 
@@ -201,34 +197,26 @@ def new_files_batch(result_path: str, history_path: str, index_path: str, tag: s
         current = listings.distinct_listing(batch).select("dir", "snapshot", "path")
         index = _other_batches_with_name(spark, index_path, own)
         if index is not None:
-            current = join_small(current, index.select("dir", "snapshot").distinct(), ["dir", "snapshot"], "left_anti")
-        current = current.persist()
-        try:
-            combined = current
-            if index is not None:
-                first = current.groupBy("dir").agg(F.min("snapshot").alias("_first"))
-                earlier = index.join(first, "dir").where(F.col("snapshot") < F.col("_first"))
-                last = earlier.groupBy("dir").agg(F.max(F.struct("snapshot", "batch")).alias("_l")).select(
-                    "dir", F.col("_l.snapshot").alias("snapshot"), F.col("_l.batch").alias("batch")
-                )
-                history = spark.read.option("basePath", history_path).parquet(history_path)
-                known = history.join(last, ["dir", "snapshot", "batch"], "left_semi").drop("batch")
-                combined = known.unionByName(current)
-            fresh = listings.new_files(
-                combined.withColumn("length", F.lit(None).cast("bigint")).withColumn(
-                    "modified", F.lit(None).cast("timestamp")
-                )
-            )
-            out = fresh.join(current.select("dir", "snapshot").distinct(), ["dir", "snapshot"], "left_semi")
-            out.select("dir", "snapshot", "path").write.mode("overwrite").parquet(
-                _batch_folder(result_path, tag, batch_id)
-            )
-            current.write.mode("overwrite").parquet(_batch_folder(history_path, tag, batch_id))
-            current.select("dir", "snapshot").distinct().write.mode("overwrite").parquet(
-                _batch_folder(index_path, tag, batch_id)
+            current = null_safe_join(current, index.select("dir", "snapshot").distinct(), ["dir", "snapshot"], "left_anti")
+        stored = _batch_folder(history_path, tag, batch_id)
+        current.write.mode("overwrite").parquet(stored)
+        current = combined = spark.read.parquet(stored)
+        snapshots = current.select("dir", "snapshot").distinct()
+        if index is not None:
+            first = current.groupBy("dir").agg(F.min("snapshot").alias("_first"))
+            earlier = index.join(first, "dir").where(F.col("snapshot") < F.col("_first"))
+            last = earlier.groupBy("dir").agg(F.max(F.struct("snapshot", "batch")).alias("_l")).select(
+                "dir", F.col("_l.snapshot").alias("snapshot"), F.col("_l.batch").alias("batch")
             )
-        finally:
-            current.unpersist()
+            history = spark.read.option("basePath", history_path).parquet(history_path)
+            known = history.join(last, ["dir", "snapshot", "batch"], "left_semi").drop("batch")
+            combined = known.unionByName(current)
+        fresh = listings.new_files(
+            combined.withColumn("length", F.lit(None).cast("bigint")).withColumn("modified", F.lit(None).cast("timestamp"))
+        )
+        out = fresh.join(snapshots, ["dir", "snapshot"], "left_semi").select("dir", "snapshot", "path")
+        out.write.mode("overwrite").parquet(_batch_folder(result_path, tag, batch_id))
+        snapshots.write.mode("overwrite").parquet(_batch_folder(index_path, tag, batch_id))
 
     return run
 

@@ -105,7 +105,7 @@ def test_report_values_name_every_figure(quotes):
     assert len(got) == 3 * 4 + 3 + 4 + 1 + 1 + 1 + 3
     assert got["product_median", None, "ETANOL"] == 3.0
     assert got["top_stations", "POSTO C; LTDA", None] == 7.0
-    assert got["dearest_city", "RECIFE", None] == 6.25 and got["top_state", "PI", "DIESEL"] == 7.5
+    assert got["dearest_city", "RECIFE", None] == 6.25 and got["top_state", "SP", "DIESEL S10"] == 8.0
 
 
 def test_reports_over_the_bulk_loaded_table(spark, scratch):
