@@ -129,6 +129,17 @@ def test_repeated_and_fuzzy_passages_are_found_and_others_left_alone(docs):
     assert not {i for p in pairs for i in p} & {*range(2, 20), 25, 26, 27, 28, 29, 31}
 
 
+def test_a_long_insertion_does_not_hide_the_passage_after_it(spark):
+    rng = random.Random(8)
+    head, inserted, tail = prose(rng, 40), prose(rng, 60), prose(rng, 80).split()
+    changed = [*tail[:30], "changed", *tail[31:]]
+    pair = documents(spark, [f"{head} {' '.join(tail)}", f"{head} {inserted} {' '.join(changed)}"])
+    (found,) = chaining.fuzzy_passages(pair).collect()
+    assert (found["other_first_word"], found["other_end_word"]) == (40, 120)
+    assert (found["first_word"], found["end_word"]) == (100, 180)
+    assert found["similarity"] == 79 / 80
+
+
 def test_cutting_keeps_the_first_occurrence(docs, texts):
     left = {r["doc_id"]: r["text"] for r in sparse_suffix.drop_repeated_passages(docs).collect()}
     assert left[1] == texts[1] and left[20] == "" and left[23] == texts[23]
