@@ -27,6 +27,8 @@ PIECE = 128 * HALF_CHUNK
 # Training draws at most about this many labelled texts of each class, none longer than this many bytes.
 TRAINING_TEXTS = 1500
 TRAINING_BYTES = 16_000
+# Few texts are gone through more often, until the weights have been changed this many times.
+LEAST_STEPS = 1200
 
 
 @dataclass
@@ -116,16 +118,33 @@ def _gradients(net: ByteNet, data: bytes, label: float) -> list[np.ndarray]:
     return [filters, np.outer(features, back), back, error * inner, np.array([error])]
 
 
+def _within(good: bytes, bad: bytes, at: int) -> bytes:
+    """``bad`` put into ``good`` at the first space from ``at`` on, or behind it."""
+    cut = good.find(b" ", at)
+    cut = len(good) if cut < 0 else cut
+    return b" ".join([good[:cut], bad, good[cut + 1 :]])
+
+
 def train(samples: list[tuple[bytes, int]], epochs: int = 10, batch: int = 16, rate: float = 0.01, seed: int = 7) -> ByteNet:
-    """A network fitted to ``(text, label)`` pairs with Adam, step sizes falling to zero."""
+    """A network fitted to ``(text, label)`` pairs with Adam, step sizes falling to zero.
+
+    Every other time, a bad text is shown inside a good one, so that the network learns to
+    notice a passage of junk wherever it stands."""
+    good = [text for text, label in samples if label == 1]
     net, rng, step = ByteNet.fresh(seed), np.random.default_rng(seed), 0
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in net.weights()]
-    steps = epochs * -(-len(samples) // batch)
+    steps_an_epoch = max(1, -(-len(samples) // batch))
+    epochs = max(epochs, -(-LEAST_STEPS // steps_an_epoch))
+    steps = epochs * steps_an_epoch
     for _ in range(epochs):
         order = rng.permutation(len(samples))
         for start in range(0, len(order), batch):
-            chosen = order[start : start + batch]
-            sums = [sum(parts) / len(chosen) for parts in zip(*(_gradients(net, *samples[i]) for i in chosen), strict=True)]
+            chosen = [samples[i] for i in order[start : start + batch]]
+            for i, (text, label) in enumerate(chosen):
+                if label == 0 and good and rng.random() < 0.5:
+                    around = good[rng.integers(len(good))]
+                    chosen[i] = _within(around, text, rng.integers(len(around) + 1)), label
+            sums = [sum(parts) / len(chosen) for parts in zip(*(_gradients(net, *s) for s in chosen), strict=True)]
             step += 1
             pace = rate * (1 - (step - 1) / steps)
             for weight, gradient, (mean, square) in zip(net.weights(), sums, moments, strict=True):
