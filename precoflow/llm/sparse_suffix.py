@@ -172,7 +172,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     the earliest stays, by ``doc_id`` and place. ``n_chars``, where it is a column, follows
     the new text. A text that loses nothing is unchanged; one may become empty."""
     cuts = _merged(_spans(docs, min_words), "later_start", "later_end")
-    cuts = cuts.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias("_cuts"))
+    name = "cuts" + "_" * max(map(len, docs.columns))  # longer than any column of the table
+    cuts = cuts.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias(name))
     cuts = checkpointed(cuts)
     at = docs.columns.index("text")
 
@@ -184,10 +185,9 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
             columns[at] = pa.array([t.decode("utf-8", "replace") for t in new], pa.string())
             yield pa.record_batch(columns, batch.schema.names[:-1])
 
-    joined = docs.join(cuts.withColumnRenamed("doc_id", "_cut_id"), F.col("doc_id") == F.col("_cut_id"), "left").drop("_cut_id")
-    joined = joined.withColumn("_cuts", F.coalesce("_cuts", F.array()))
-    whole = joined.where(F.size("_cuts") == 0).drop("_cuts")
-    cut = joined.where(F.size("_cuts") > 0).mapInArrow(run, docs.schema)
+    joined = docs.join(cuts, "doc_id", "left").select(*docs.columns, F.coalesce(name, F.array()).alias(name))
+    whole = joined.where(F.size(name) == 0).drop(name)
+    cut = joined.where(F.size(name) > 0).mapInArrow(run, docs.schema)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return whole.unionByName(cut)

@@ -9,13 +9,20 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from precoflow.llm import (
     bpe, byte_cnn, chaining, exact_dedup, packing, quality_rules, sharding, simhash, sparse_suffix, url_filter,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, component string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# Names that the operators use for columns of their own.
+CLASHING = [
+    "at", "bin", "block", "fingerprint", "first_word", "group", "held_out", "host", "keep_id", "kept", "label", "last", "name",
+    "path", "piece", "row", "rule", "score", "seed", "shard", "size", "slot", "suffix", "words", "_cuts", "_part",
+]
 
 
 def documents(spark, texts, first=0):
@@ -46,7 +53,15 @@ def docs(spark, texts):
     return documents(spark, texts)
 
 
+def some_labels(spark):
+    return spark.createDataFrame([(1, 1), (2, None), (None, 0)], "doc_id long, quality int")
+
+
 OPERATORS = {
+    "quality scores": lambda d: byte_cnn.score_quality(d, some_labels(d.sparkSession)),
+    "quality filter": lambda d: byte_cnn.drop_poor_quality(d, some_labels(d.sparkSession)),
+    "tokens": lambda d: bpe.encode_and_decode(d, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")),
+    "addresses": lambda d: url_filter.judge_urls(d, ["com/"], ["net/"], url="text", id_col="doc_id"),
     "exact duplicates": lambda d: exact_dedup.exact_duplicates(d),
     "near duplicates": lambda d: simhash.near_duplicate_groups(d),
     "quality rules": lambda d: quality_rules.judge_quality(d),
@@ -64,6 +79,7 @@ OPERATORS = {
 def test_empty_tables_and_rows_of_nulls(spark, docs, name):
     assert OPERATORS[name](docs.limit(0)).count() == 0
     nulls = spark.createDataFrame([(None,) * 7, (None,) * 7, (1, "a b c", *[None] * 5), (1, "a b c", *[None] * 5)], SCHEMA)
+    nulls = nulls.withColumns({c: F.lit("x") for c in CLASHING})
     kept = {"repeated passages": 0, "fuzzy passages": 0}
     assert OPERATORS[name](nulls).count() == kept.get(name, 4)
 
@@ -208,3 +224,26 @@ def test_classifier_learns_and_scores_whole_texts():
     long = b" ".join(good * 3)
     assert net.probability(long) > 0.5 > net.probability(long + b" " + bad[70])
     assert 0 <= net.probability(b"") <= 1
+
+
+def test_classifier_parts_held_out_texts(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    scored = byte_cnn.score_quality(docs, labels).where("held_out").join(labels, "doc_id").where("quality IS NOT NULL").toPandas()
+    good, bad = (scored[scored.quality == q] for q in (1, 0))
+    assert len(good) > 20 and len(bad) > 5
+    assert (good.predicted == 1).mean() >= 0.95 and (bad.predicted == 0).mean() >= 0.7
+
+
+def test_pipeline_packs_what_every_stage_keeps(spark, docs, texts, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.limit(0).select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    packed = corpus_pipeline.run(spark, scratch).toPandas()
+    # 21 is the longest of the equal texts 1, 20 and 21, 27 that of the blank ones; 22 nearly equals 0.
+    assert set(packed.doc_id) - {0, 22} == {*range(2, 20), 21, 23, 24, *range(27, len(texts))}
+    assert packed.groupby("bin").n_words.sum().max() <= packing.CAPACITY
+
+
+def test_pipeline_takes_an_empty_table(spark, docs, scratch):
+    docs.limit(0).write.parquet(f"{scratch}/documents.parquet")
+    docs.limit(0).select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
