@@ -156,6 +156,18 @@ def test_a_long_insertion_does_not_hide_the_passage_after_it(spark):
     assert found["similarity"] == 79 / 80
 
 
+@pytest.mark.parametrize("crowded", [3, 150])
+def test_a_passage_is_found_though_others_hold_every_part_of_it(spark, monkeypatch, crowded):
+    rng = random.Random(9)
+    shared = prose(rng, 60).split()
+    parts = [f"{prose(rng, 30)} {' '.join(shared[i : i + 30])} {prose(rng, 30)}" for i in (0, 10, 20, 30) for _ in range(8)]
+    whole = [f"{prose(rng, 30)} {' '.join(shared)} {prose(rng, 30)}" for _ in range(2)]
+    monkeypatch.setattr(chaining, "CROWDED", crowded)
+    monkeypatch.setattr(chaining, "CROWD_PART", 2 * crowded)
+    found = chaining.fuzzy_passages(documents(spark, [*parts[::2], whole[0], *parts[1::2], whole[1]])).collect()
+    assert [(r["other_id"], r["doc_id"]) for r in found] == [(16, 33)]
+
+
 def test_cutting_keeps_the_first_occurrence(docs, texts):
     left = {r["doc_id"]: r["text"] for r in sparse_suffix.drop_repeated_passages(docs).collect()}
     assert left[1] == texts[1] and left[20] == "" and left[23] == texts[23]
