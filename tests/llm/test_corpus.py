@@ -168,6 +168,13 @@ def test_a_passage_is_found_though_others_hold_every_part_of_it(spark, monkeypat
     assert [(r["other_id"], r["doc_id"]) for r in found] == [(16, 33)]
 
 
+def test_every_place_of_a_shared_passage_is_found(spark):
+    rng = random.Random(10)
+    shared = prose(rng, 60)
+    pair = documents(spark, [f"{prose(rng, 40)} {shared} {prose(rng, 40)}", f"{shared} {prose(rng, 100)} {shared} {prose(rng, 20)}"])
+    assert sorted(r["first_word"] for r in chaining.fuzzy_passages(pair).collect()) == [0, 160]
+
+
 def test_cutting_keeps_the_first_occurrence(docs, texts):
     left = {r["doc_id"]: r["text"] for r in sparse_suffix.drop_repeated_passages(docs).collect()}
     assert left[1] == texts[1] and left[20] == "" and left[23] == texts[23]
