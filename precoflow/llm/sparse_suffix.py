@@ -3,8 +3,10 @@
 Of all places where a suffix of the corpus could begin, only content-selected
 ones are kept: the smallest word run (minimiser) of every window, so that
 equal passages keep the same places and every passage of the minimal length
-has one. The kept suffixes are sorted, each is compared with its neighbours
-in that order, and a match is extended to the right and to the left.
+has one. The kept suffixes are sorted, each is compared with the one before it
+in that order, and a match is extended to the right and to the left. Where the
+same words stand in different surroundings, the best partner may be anywhere in
+the order; there, every stretch of the minimal length is looked up among all others.
 """
 
 from __future__ import annotations
@@ -82,14 +84,34 @@ def _compare(seed, context, doc, at, pairs, min_words, spans, later) -> None:
             np.maximum.at(reach[1], rows[some], right[some])
 
 
+def _stretches(docs: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
+    """``(doc_id, start, stretch)``: every stretch of ``min_words`` words that holds the suffix
+    seed at one of ``places(doc_id, at)``, as a 64-bit hash of its whole words."""
+    before = min_words - SEED_WORDS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data in enumerate(texts(batch.column(1))):
+                hashes = gram_hashes(word_hashes(data), min_words)
+                at = np.array(batch.column(2)[row].as_py(), np.int64)
+                start = np.unique(at[:, None] - np.arange(before + 1))
+                start = start[(start >= 0) & (start < len(hashes))]
+                ids = batch.column(0).take(pa.array(np.full(len(start), row)))
+                yield pa.record_batch([ids, pa.array(start.astype(np.int32)), pa.array(hashes[start].view(np.int64))], ["doc_id", "start", "stretch"])
+
+    listed = places.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(listed, "doc_id")
+    return held.select("doc_id", "text", "places").mapInArrow(run, "doc_id long, start int, stretch long")
+
+
 def _neighbours(sorted_suffixes: DataFrame, min_words: int) -> DataFrame:
     """Spans ``start``, ``end`` of repeated words around each suffix that has a match
     and, where an earlier occurrence exists, ``later_start`` and ``later_end``.
 
-    Rows come in suffix order. Each is compared with the next in that order, with
-    the next in the order of the words before it, and with the earliest
-    occurrence of its seed in the batch. The first and last row of a partition
-    are also returned with their contexts, to be compared across partitions."""
+    Rows come in suffix order, so copies with equal contexts follow each other. Of the rows with a shared
+    seed, the first in each context is also returned with its place ``at`` alone, to be
+    looked up among all partitions'. The first and last row of a partition are also
+    returned with their contexts, to be compared across partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "end", "later_start", "later_end", "at", "seed", "context"]
@@ -116,14 +138,11 @@ def _neighbours(sorted_suffixes: DataFrame, min_words: int) -> DataFrame:
             doc, at, seed, context = doc[shared], at[shared], seed[shared], context[shared]
             n = len(doc)
             spans, later = np.full((2, n), -1), np.full((2, n), -1)
-            before = np.ascontiguousarray(context[:, min_words:]).view(f"V{context.shape[1] - min_words}")[:, 0]
-            ranks = np.unique(before, return_inverse=True)[1]
-            by_left = np.lexsort((ranks, seed))
-            by_place = np.lexsort((at, doc, seed))
-            starts = np.flatnonzero(np.concatenate([[True], seed[by_place][1:] != seed[by_place][:-1]]))
-            earliest = np.repeat(by_place[starts], np.diff([*starts, n]))
-            for pairs in ((np.arange(n - 1), np.arange(1, n)), (by_left[:-1], by_left[1:]), (earliest, by_place)):
-                _compare(seed, context, doc, at, pairs, min_words, spans, later)
+            copy = np.flatnonzero((seed[1:] == seed[:-1]) & (context[1:] == context[:-1]).all(axis=1))
+            _compare(seed, context, doc, at, (copy, copy + 1), min_words, spans, later)
+            leading = np.flatnonzero(later[0] < 0)  # also those too near their copy in the same text
+            spare = [pa.nulls(len(leading), t) for t in (*[pa.int32()] * 4, pa.int64(), pa.binary())]
+            yield pa.record_batch([pa.array(doc[leading]), *spare[:4], pa.array(at[leading].astype(np.int32)), *spare[4:]], names)
             hit = spans[0] >= 0
             again = later[0][hit] >= 0
             columns = [at[hit] - spans[0][hit], at[hit] + spans[1][hit], at[hit] - later[0][hit], at[hit] + later[1][hit]]
@@ -137,6 +156,20 @@ def _neighbours(sorted_suffixes: DataFrame, min_words: int) -> DataFrame:
     return sorted_suffixes.select("doc_id", "at", "seed", "context").mapInArrow(run, schema)
 
 
+def _looked_up(stretches: DataFrame, min_words: int) -> DataFrame:
+    """The spans of the stretches that occur again, apart from each other. Partial
+    aggregates find the first and last occurrence of each over all partitions."""
+    place = F.struct("doc_id", "start")
+    ends = stretches.groupBy("stretch").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    ends = ends.where((F.col("first.doc_id") != F.col("last.doc_id")) | (F.col("last.start") - F.col("first.start") >= min_words))
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") - F.col("first.start") >= min_words)
+    apart = later | (F.col("doc_id") != F.col("last.doc_id")) | (F.col("last.start") - F.col("start") >= min_words)
+    end = F.col("start") + min_words
+    return stretches.join(ends, "stretch").where(apart).select(
+        "doc_id", "start", end.alias("end"), F.when(later, F.col("start")).alias("later_start"), F.when(later, end).alias("later_end")
+    )
+
+
 def _merged(spans: DataFrame, start: str, end: str) -> DataFrame:
     """Overlapping and touching spans of a document joined into passages."""
     order = Window.partitionBy("doc_id").orderBy(start, end)
@@ -153,7 +186,10 @@ def _spans(docs: DataFrame, min_words: int) -> DataFrame:
     ordered = suffixes(docs, min_words).repartitionByRange(parts, *order).sortWithinPartitions(*order)
     found = checkpointed(_neighbours(ordered, min_words))
     edges = found.where("context IS NOT NULL").coalesce(1).sortWithinPartitions(*order)  # two rows per partition
-    return found.where("context IS NULL").unionByName(_neighbours(edges, min_words).where("context IS NULL"))
+    found = found.unionByName(_neighbours(edges, min_words)).where("context IS NULL")
+    stretches = checkpointed(_stretches(docs, found.where("at IS NOT NULL").select("doc_id", "at"), min_words))
+    spans = found.where("at IS NULL").select("doc_id", "start", "end", "later_start", "later_end")
+    return checkpointed(spans.unionByName(_looked_up(stretches, min_words)))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

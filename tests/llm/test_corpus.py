@@ -182,6 +182,22 @@ def test_cutting_keeps_the_first_occurrence(docs, texts):
     assert sparse_suffix.cut_words(b" a b\n c d ", [(1, 3)]) == b" a d "
 
 
+def test_every_later_copy_is_cut_whatever_surrounds_it(spark):
+    """Made-up texts share one passage, and eight of its words stand in an earlier text by themselves."""
+    rng = random.Random(11)
+    shared = prose(rng, 50).split()
+    pieces = [f"{prose(rng, 30)} {' '.join(shared[i : i + 20])} {prose(rng, 30)}" for i in range(0, 31, 5)]
+    copies = [tuple(" ".join(f"{side}{i}x{k}" for k in range(40)) for side in "ab") for i in range(200)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    try:
+        docs = documents(spark, [*pieces, *(f"{a} {' '.join(shared)} {b}" for a, b in copies)])
+        left = {r["doc_id"]: r["text"] for r in sparse_suffix.drop_repeated_passages(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert " ".join(shared) in left[len(pieces)]
+    assert [left[i] for i in range(len(pieces) + 1, len(left))] == [f"{a} {b}" for a, b in copies[1:]]
+
+
 def test_encoding_equals_the_tokenizers_library(texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
