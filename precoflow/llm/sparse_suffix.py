@@ -41,7 +41,7 @@ def suffixes(docs: DataFrame, min_words: int, text: str = "text", id_col: str =
             for data in texts(batch.column(1)):
                 words = word_hashes(data)
                 grams = gram_hashes(words, SEED_WORDS) if len(words) >= min_words else words[:0]
-                at = minimiser_positions(grams, window)
+                at = minimiser_positions(grams, window, SEED_WORDS)
                 codes = np.zeros(len(words) + window - 1 + min_words, np.uint8)
                 codes[window - 1 : window - 1 + len(words)] = (words >> np.uint64(40)) % np.uint64(255) + np.uint64(1)
                 around = np.lib.stride_tricks.sliding_window_view(codes, window - 1 + min_words)[at]

@@ -68,13 +68,13 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def minimiser_positions(grams: np.ndarray, window: int) -> np.ndarray:
-    """Positions such that every ``window`` consecutive entries of ``grams``
+def minimiser_positions(grams: np.ndarray, window: int, size: int) -> np.ndarray:
+    """Positions such that every ``window`` consecutive entries of ``grams``, hashes of ``size`` words,
     hold a chosen one, picked by content: the smallest entry of each window.
 
-    Equal texts therefore choose the same positions wherever they stand. Of
-    equal smallest entries that follow each other (repetitive text) only as
-    many are kept as the windows need. A text shorter than one window
+    Equal texts therefore choose the same positions wherever they stand. Only where
+    equal smallest entries overlap or touch, so that the same few words repeat on and on, are
+    those between the first and the last thinned to as many as the windows need. A text shorter than one window
     keeps its smallest entry."""
     n = len(grams)
     if n == 0:
@@ -94,7 +94,7 @@ def minimiser_positions(grams: np.ndarray, window: int) -> np.ndarray:
         reach += step
     chosen = np.flatnonzero(high == grams)
     value = grams[chosen]
-    tied = np.flatnonzero((value[1:] == value[:-1]) & (np.diff(chosen) < window))
+    tied = np.flatnonzero((value[1:] == value[:-1]) & (np.diff(chosen) <= size))
     if len(tied) == 0:
         return chosen
     keep = np.ones(len(chosen), bool)
@@ -102,7 +102,7 @@ def minimiser_positions(grams: np.ndarray, window: int) -> np.ndarray:
     for i in tied:
         # chosen[i + 1] repeats chosen[i]; drop chosen[i] while its kept
         # predecessor and successor still leave no window without one.
-        if i == 0 or value[i - 1] != value[i] or chosen[i] - chosen[i - 1] >= window:
+        if i == 0 or value[i - 1] != value[i] or chosen[i] - chosen[i - 1] > size:
             last = chosen[i]
         elif chosen[i + 1] - last <= window:
             keep[i] = False

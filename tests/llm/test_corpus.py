@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from precoflow.llm import (
-    bpe, byte_cnn, chaining, exact_dedup, packing, quality_rules, sharding, simhash, sparse_suffix, url_filter,
+    bpe, byte_cnn, chaining, exact_dedup, packing, quality_rules, sharding, simhash, sparse_suffix, url_filter, words,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, component string"
@@ -182,6 +182,16 @@ def test_cutting_keeps_the_first_occurrence(docs, texts):
     assert sparse_suffix.cut_words(b" a b\n c d ", [(1, 3)]) == b" a d "
 
 
+def test_equal_passages_choose_a_common_place_whatever_stands_before():
+    passage = np.random.default_rng(3).integers(1, 1 << 60, 49).astype(np.uint64)
+    passage[[5, 20, 45]] = 0
+    around = np.arange(1 << 61, (1 << 61) + 30).astype(np.uint64)
+    repeated = around.copy()
+    repeated[[11, 20]] = 0
+    plain, other = (set((words.minimiser_positions(np.concatenate([a, passage, a]), 43, 8) - 30).tolist()) for a in (around, repeated))
+    assert {5, 20, 45} <= plain & other
+
+
 def test_every_later_copy_is_cut_whatever_surrounds_it(spark):
     """Made-up texts share one passage, and eight of its words stand in an earlier text by themselves."""
     rng = random.Random(11)
