@@ -95,11 +95,12 @@ def judge_urls(
     else:
         part = max(1, -(-n // training_rows))
         sample = checkpointed(lexical_features(listed.where(F.pmod(F.xxhash64("url"), F.lit(part)) == 0)))
+        labelled = listed.withColumn("suffix", F.substring_index("host", ".", -2))
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
         trees = GBTClassifier(maxIter=20, maxDepth=4, seed=1).fit(
-            vectors.transform(_with_suffix_statistics(sample, sample)).select("features", "label")
+            vectors.transform(_with_suffix_statistics(sample, labelled)).select("features", "label")
         )
-        others = _with_suffix_statistics(lexical_features(rows.where("label IS NULL")), sample)
+        others = _with_suffix_statistics(lexical_features(rows.where("label IS NULL")), labelled)
         scored = trees.transform(vectors.transform(others)).withColumn("score", vector_to_array("probability")[1])
         columns = ["page_id", "host", "path", "rule", "label", "score"]
         judged = scored.select(columns).unionByName(listed.withColumn("score", F.lit(None).cast("double")).select(columns))

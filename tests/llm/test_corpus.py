@@ -248,6 +248,15 @@ def test_rules_decide_before_the_trees(spark):
     assert got[5]["host"] == got[4]["path"] == "" and got[6]["host"] == "b.org"
 
 
+def test_suffixes_are_counted_over_all_labelled_addresses(spark, monkeypatch):
+    counted, plain = [], url_filter._with_suffix_statistics
+    monkeypatch.setattr(url_filter, "_with_suffix_statistics", lambda urls, labelled: counted.append(labelled.count()) or plain(urls, labelled))
+    urls = [f"http://h{i}.{'com' if i % 2 else 'net'}/{i}" for i in range(200)] + ["http://h.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert url_filter.judge_urls(pages, ["com/"], ["net/"], training_rows=50).count() == 201
+    assert counted == [200, 200]
+
+
 def test_estimated_rules_part_good_from_bad():
     rng = np.random.default_rng(1)
     good = rng.random(4000) < 0.85
