@@ -20,6 +20,8 @@ from precoflow.session import checkpointed
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
+# Distinct words are counted in equal parts of at most this many words, as their share falls with length.
+VARIETY_WORDS = 1000
 # What is held of a rule before any vote is seen: how often it passes a good text, and faults a bad one.
 PASSES_GOOD = 0.99
 FAULTS_BAD = 0.3
@@ -45,9 +47,10 @@ def text_counts(data: bytes) -> tuple[int, ...]:
         change[starts] += 1
         change[starts + REPEAT_WINDOW] -= 1
         repeated = np.count_nonzero(np.cumsum(change))
+    parts = np.array_split(words, max(1, -(-len(words) // VARIETY_WORDS)))
     return (
         len(words), points - blank, sum(map(data.count, (bytes([s]) for s in SYMBOLS))),
-        len(lines) - len(set(lines)), repeated, len(lines), capitals, len(np.unique(words)),
+        len(lines) - len(set(lines)), repeated, len(lines), capitals, sum(len(np.unique(p)) for p in parts),
     )
 
 
@@ -79,7 +82,7 @@ def rule_votes() -> list[Column]:
         _vote(F.when(F.col("n_lines") >= 5, lines), lines < 0.1, lines > 0.3),
         _vote(capitals, capitals < 0.15, capitals > 0.4),
         _vote(length, length.between(3, 10), ~length.between(2, 15)),
-        _vote(variety, (variety > 0.3) | (F.col("n_words") > 1000), (variety < 0.2) & (F.col("n_words") <= 1000)),
+        _vote(variety, variety > 0.3, variety < 0.2),
     ]
 
 

@@ -257,6 +257,15 @@ def test_suffixes_are_counted_over_all_labelled_addresses(spark, monkeypatch):
     assert counted == [200, 200]
 
 
+def test_few_words_over_and_over_are_faulted_at_any_length(spark):
+    """Made-up junk drawn from twenty words, and prose."""
+    rng = random.Random(12)
+    few = prose(rng, 20).split()
+    docs = documents(spark, [" ".join(rng.choices(few, k=n)) for n in (900, 1500, 20000)] + [prose(rng, 3000)])
+    votes = quality_rules.with_text_counts(docs).select("doc_id", quality_rules.rule_votes()[4].alias("vote")).collect()
+    assert [r["vote"] for r in sorted(votes)] == [0, 0, 0, 1]
+
+
 def test_estimated_rules_part_good_from_bad():
     rng = np.random.default_rng(1)
     good = rng.random(4000) < 0.85
