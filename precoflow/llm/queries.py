@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precoflow.llm import (
-    bpe, byte_cnn, chaining, exact_dedup, packing, quality_rules, sharding, simhash, sparse_suffix, url_filter,
+    bpe, byte_cnn, chaining, exact_dedup, packing, periodic, quality_rules, ranking, sharding, shingle_join, simhash, sparse_suffix,
+    url_filter,
 )
 from precoflow.session import read_table
 
@@ -72,3 +73,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document scored by the byte-level classifier."""
     return byte_cnn.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def rank_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item, to see where its text may have leaked."""
+    return ranking.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def summarize_periodic_runs(docs: DataFrame) -> DataFrame:
+    """One row per document: how many periodic runs it has, the longest of them, and digests of all runs
+    and of the text without their repeats."""
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length AS length, -r.start AS start, -r.period AS period)))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    found = periodic.periodic_runs(docs).withColumn("longest", longest)
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of documents that share nine tenths of their three-word runs."""
+    groups = shingle_join.similar_documents(read_table(spark, data_dir, "documents"))
+    return groups.withColumnRenamed("id", "doc_id")

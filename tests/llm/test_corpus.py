@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from precoflow.llm import (
-    bpe, byte_cnn, chaining, exact_dedup, packing, quality_rules, sharding, simhash, sparse_suffix, url_filter, words,
+    bpe, byte_cnn, chaining, exact_dedup, packing, periodic, quality_rules, ranking, sharding, shingle_join, simhash, sparse_suffix,
+    url_filter, words,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, component string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Names that the operators use for columns of their own.
 CLASHING = [
-    "at", "bin", "block", "fingerprint", "first_word", "group", "held_out", "host", "keep_id", "kept", "label", "last", "name",
+    "a", "at", "b", "bin", "block", "fingerprint", "first_word", "group", "held_out", "host", "keep_id", "kept", "label", "last", "n", "name", "node",
     "path", "piece", "row", "rule", "score", "seed", "shard", "size", "slot", "suffix", "words", "_cuts", "_part",
 ]
 
@@ -71,6 +72,9 @@ OPERATORS = {
     "cut passages": lambda d: sparse_suffix.drop_repeated_passages(d),
     "fuzzy passages": lambda d: chaining.fuzzy_passages(d),
     "exact dedup": lambda d: exact_dedup.drop_exact_duplicates(d),
+    "periodic runs": lambda d: periodic.periodic_runs(d),
+    "similar documents": lambda d: shingle_join.similar_documents(d),
+    "ranking": lambda d: ranking.rank_documents(d, d.select(F.lit(1).alias("item_id"), "text")),
     "near dedup": lambda d: simhash.drop_near_duplicates(d),
 }
 
@@ -80,7 +84,7 @@ def test_empty_tables_and_rows_of_nulls(spark, docs, name):
     assert OPERATORS[name](docs.limit(0)).count() == 0
     nulls = spark.createDataFrame([(None,) * 7, (None,) * 7, (1, "a b c", *[None] * 5), (1, "a b c", *[None] * 5)], SCHEMA)
     nulls = nulls.withColumns({c: F.lit("x") for c in CLASHING})
-    kept = {"repeated passages": 0, "fuzzy passages": 0}
+    kept = {"repeated passages": 0, "fuzzy passages": 0, "ranking": 2}
     assert OPERATORS[name](nulls).count() == kept.get(name, 4)
 
 
