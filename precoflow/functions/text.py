@@ -98,3 +98,8 @@ def canonical_stem(title: Column | str) -> Column:
     ``[a-zA-Z0-9_.]`` go. Underscores are not collapsed."""
     named = F.translate(_col(title), FORBIDDEN_IN_NAMES, "_" * len(FORBIDDEN_IN_NAMES))
     return F.regexp_replace(_decomposed(F.translate(strip_spaces(named), " ", "_")), "[^a-zA-Z0-9_.]", "")
+
+
+def plain_label(text: Column | str) -> Column:
+    """A text's ASCII letters and digits in upper case, accents taken off; null gives an empty text."""
+    return F.upper(F.regexp_replace(_decomposed(F.coalesce(_col(text), F.lit(""))), "[^a-zA-Z0-9]", ""))

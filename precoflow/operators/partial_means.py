@@ -17,12 +17,14 @@ from precoflow.functions.text import two_decimals
 def merge_partial_means(partials: DataFrame, key: str = "key", total: str = "total", n: str = "n") -> DataFrame:
     """Per key: ``n`` (summed counts), ``mean`` = sum of totals / sum of counts
     and ``mean_text`` (two decimals). Keys whose counts sum to 0 give no row.
-    A total is added once whatever its count: it is a partial sum."""
-    merged = partials.groupBy(key).agg(F.sum(total).alias("_total"), F.sum(n).alias("n"))
-    mean = F.try_divide(F.col("_total"), F.col("n"))
+    A total is added once whatever its count: it is a partial sum. ``n`` is null
+    where the counts' sum is beyond a long."""
+    # Counts are summed as decimals, so that a huge one does not end the job.
+    merged = partials.groupBy(key).agg(F.sum(total).alias("_total"), F.sum(F.col(n).cast("decimal(20,0)")).alias("_n"))
+    mean = F.try_divide(F.col("_total"), F.col("_n").cast("double"))
     return (
-        merged.where(F.col("n") != 0)
-        .select(key, "n", mean.alias("mean"))
+        merged.where(F.col("_n") != 0)
+        .select(key, F.col("_n").try_cast("bigint").alias("n"), mean.alias("mean"))
         .withColumn("mean_text", two_decimals("mean"))
     )
 

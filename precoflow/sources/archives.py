@@ -161,17 +161,21 @@ def _member_lines(path: str, content: bytes, suffix: str) -> Iterator[tuple]:
                     yield (path, idx, info.filename, line_no, line)
 
 
-def _text_lines(stream: IO[bytes]) -> Iterator[tuple[int, str]]:
-    """Numbered lines of UTF-8 text, without their line ends."""
+def _text_lines(stream: IO[bytes], last_return: bool = False) -> Iterator[tuple[int, str]]:
+    """Numbered lines of UTF-8 text, without their line ends. With ``last_return``, a carriage
+    return that ends the text without a line feed belongs to its line."""
     for line_no, raw in enumerate(stream, start=1):
-        yield line_no, raw.removesuffix(b"\n").removesuffix(b"\r").decode("utf-8", errors="replace")
+        line = raw.removesuffix(b"\n")
+        if len(line) < len(raw) or not last_return:
+            line = line.removesuffix(b"\r")
+        yield line_no, line.decode("utf-8", errors="replace")
 
 
 def _landed_file_lines(path: str, content: bytes, suffix: str) -> Iterator[tuple]:
     """Lines of one landed file, loose or zipped, or a row naming what can't be read."""
     base = os.path.basename(path)
     if base.lower().endswith(suffix):
-        for line_no, line in _text_lines(io.BytesIO(content)):
+        for line_no, line in _text_lines(io.BytesIO(content), last_return=True):
             yield (path, base, line_no, line, None)
         return
     try:
@@ -189,7 +193,7 @@ def _landed_file_lines(path: str, content: bytes, suffix: str) -> Iterator[tuple
                 yield (path, name, None, None, "unreadable member")
                 continue
             with zf.open(info) as stream:
-                for line_no, line in _text_lines(stream):
+                for line_no, line in _text_lines(stream, last_return=True):
                     yield (path, name, line_no, line, None)
 
 

@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from precoflow.functions.text import two_decimals
 from precoflow.operators import listings
-from precoflow.operators.joins import null_safe_join
+from precoflow.operators.joins import join_small, null_safe_join
 from precoflow.plans.family_means import family_partials
 from precoflow.plans.quotes import MAIN_FUELS, fuels
 from precoflow.sources.archives import expand_archives, zip_inputs
+from precoflow.session import checkpointed
 from precoflow.sources.lines import named_scan
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -151,6 +152,25 @@ def _other_batches_with_name(spark: SparkSession, path: str, own: str) -> DataFr
     return spark.read.option("basePath", path).parquet(path).where(F.col("batch") != own)
 
 
+def _each_line_once(lines: DataFrame) -> DataFrame:
+    """``lines`` without repeats of a file's line numbers.
+
+    A file that arrived once has as many lines as its numbers span, and their sums fit too.
+    Only the lines of other files are shuffled to drop repeats; where there are none, no line is."""
+    number = F.col("line_no").cast("decimal(38,0)")
+    spans = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("rows"), F.min(number).alias("low"), F.max(number).alias("high"),
+        F.sum(number).alias("total"), F.sum(number * number).alias("squares"),
+    )
+    upto = lambda n: f"{n} * ({n} + 1) * (2 * {n} + 1)"
+    whole = f"high - low + 1 = rows AND 2 * total = rows * (low + high) AND 6 * squares = {upto('high')} - {upto('(low - 1)')}"
+    repeated = checkpointed(spans.where(~F.coalesce(F.expr(whole), F.lit(False))).select("file_name"))
+    if repeated.isEmpty():
+        return lines
+    again = join_small(lines, repeated, ["file_name"], "left_semi").dropDuplicates(["file_name", "line_no"])
+    return join_small(lines, repeated, ["file_name"], "left_anti").unionByName(again)
+
+
 def ingest_batch(table_path: str, files_path: str, tag: str):
     """foreachBatch body of the incremental ingest: parse the batch's lines of
     files not taken in before and write them into folders named by the batch,
@@ -159,10 +179,10 @@ def ingest_batch(table_path: str, files_path: str, tag: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         own = _batch_name(tag, batch_id)
-        lines = batch.dropDuplicates(["file_name", "line_no"])
+        lines = _each_line_once(batch)
         seen = _other_batches(spark, files_path, own)
         if seen is not None:
-            lines = null_safe_join(lines, seen.distinct(), ["file_name"], "left_anti")
+            lines = join_small(lines, seen.distinct(), ["file_name"], "left_anti")
         stored = _batch_folder(table_path, tag, batch_id)
         named_scan(lines).write.mode("overwrite").parquet(stored)
         files = spark.read.parquet(stored).select("file_name").distinct()

@@ -231,3 +231,8 @@ def test_landed_lines_read_loose_and_zipped_files_and_name_what_is_broken(spark)
         ("two_1.csv", None, None, "unreadable member"), ("two_2.CSV", 1, "x", None), ("two_2.CSV", 2, "", None),
         ("two_2.CSV", 3, "y", None), (None, None, None, "unreadable archive"),
     }
+
+
+def test_a_carriage_return_at_the_very_end_belongs_to_the_line():
+    found = list(archives._landed_file_lines("in/a.csv", b"x\r\ny\r", ".csv"))
+    assert [row[3] for row in found] == ["x", "y\r"]

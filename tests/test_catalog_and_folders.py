@@ -91,20 +91,21 @@ def test_download_outcomes_and_names(spark):
     assert [tuple(r) for r in clash] == [("1o_Sem_2020__Combustiveis_Automotivos.csv", 2, 2)]
 
 
-def test_canonical_names_on_the_log_match_python(spark, data_root):
-    import os
-    import unicodedata
-
-    def stem(title):
-        marked = "".join("_" if c in '<>:"/\\|?*' else c for c in title).strip()
-        return "".join(c for c in unicodedata.normalize("NFKD", "_".join(marked.split(" "))) if c.isascii() and (c.isalnum() or c in "_."))
-
-    log = spark.read.parquet(f"{data_root}/odd/download_log.parquet")
-    got = {(r.title, r.path): r.file_name for r in downloads.canonical_file_names(log).collect()}
-    expect = {}
-    for r in log.where("finished_at IS NOT NULL").collect():
-        expect[(r.title, r.path)] = stem(r.title) + os.path.splitext(os.path.basename(r.path))[1]
-    assert got == expect
+def test_titles_become_ascii_names(spark):
+    done = dt.datetime(2024, 1, 1)
+    names = {
+        "2ª Sem 2022 - GLP": "2a_Sem_2022_-_GLP",
+        " Preços: diesel/etanol? ": "Precos__diesel_etanol_",
+        "ﬁm de ½ mês": "fim_de_12_mes",
+        "a  b\xa0": "a__b",
+        "日本": "",
+        'x<1>"y"|*\\': "x_1__y____",
+    }
+    log = spark.createDataFrame(
+        [(1, title, f"dl/{i}.v2.Zip", 1, done) for i, title in enumerate(names)],
+        "page_id bigint, title string, path string, attempt int, finished_at timestamp",
+    )
+    assert {r.title: r.file_name for r in downloads.canonical_file_names(log).collect()} == {t: f"{n}.Zip" for t, n in names.items()}
 
 
 def test_headings_ignore_comments_and_decode_references():
@@ -136,3 +137,8 @@ def test_download_backlog_counts_the_tries_left(spark):
         "page_id long, title string, attempt int, finished_at timestamp",
     )
     assert sorted(map(tuple, download_backlog(entries, log).collect())) == [(1, titles[0], 2, 1), (1, titles[2], 0, 3)]
+
+
+def test_headings_in_a_text_area_are_text():
+    html = "<div><textarea><h4>A</h4></div></textarea><h4>B</h4><button>Acessar o recurso</button></div>"
+    assert page_headings(html) == [("B", True)]

@@ -66,3 +66,8 @@ def test_bulk_load_rebalances_by_state(spark, data_root):
 def test_report_suite_scans_the_quotes_once(spark, data_root):
     text = plan(reports.run_fuel_report_suite(spark, f"{data_root}/sf0.001"))
     assert "FileScan" not in text
+
+
+def test_a_huge_count_does_not_end_the_merge(spark):
+    lines = spark.createDataFrame([(1, "a\t6.0\t9223372036854775807"), (1, "a\t3.0\t5"), (2, "b\t9\t2")], "task_id bigint, line string")
+    assert sorted(map(tuple, family_means.merge_partial_lines(lines).collect())) == [("a", "0.00"), ("b", "4.50")]
