@@ -15,6 +15,7 @@ from precoflow.plans.quotes import read_quotes
 from precoflow.session import new_work_path
 
 PRICE_KEY = ["station_tax_id", "product", "day"]
+HISTORY_SCHEMA = "station_tax_id string, product string, day date, price double, landed_at timestamp, source_file string, file string"
 
 
 def stated_prices(quotes: DataFrame) -> DataFrame:
@@ -32,13 +33,22 @@ def stated_prices(quotes: DataFrame) -> DataFrame:
 
 
 def merge_price_files(quotes: DataFrame, history_path: str, quarantine_path: str) -> None:
-    """Adds the rows of landed files to the history at ``history_path``, in a folder per
-    file, and those that can't be merged to ``quarantine_path`` with the reason."""
+    """Adds the rows of landed files to the history at ``history_path``, and those that can't
+    be merged to ``quarantine_path`` with the reason.
+
+    Both tables have a folder per file, which is replaced when the file is merged again."""
     rows = stated_prices(quotes)
     stated = rows.where("reason IS NULL").select(*PRICE_KEY, "price", "landed_at", "source_file").distinct()
-    stated.withColumn("file", F.col("source_file")).write.mode("append").partitionBy("file").parquet(history_path)
     aside = rows.where("reason IS NOT NULL").select(*quotes.columns, "reason")
-    aside.write.mode("append").parquet(quarantine_path)
+    for table, path in ((stated, history_path), (aside, quarantine_path)):
+        # Gathering a file's rows first keeps every task from writing a small file for each landed one.
+        by_file = table.withColumn("file", F.col("source_file")).hint("rebalance", "file")
+        by_file.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(path)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history, empty if no file has given it a row."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
 def current_prices(history: DataFrame) -> DataFrame:
@@ -55,5 +65,5 @@ def run_corrected_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed files into a fresh price table under the shared folder and return it."""
     history, table = new_work_path(spark, "price-history"), new_work_path(spark, "current-prices")
     merge_price_files(read_quotes(spark, data_dir), history, new_work_path(spark, "price-quarantine"))
-    current_prices(spark.read.parquet(history)).write.parquet(table)
+    current_prices(read_history(spark, history)).write.parquet(table)
     return spark.read.parquet(table)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from precoflow.session import new_work_path, read_table
 from precoflow.sources.lines import PRICE_COLUMNS
 from precoflow.streaming import pipelines as P
+from precoflow.streaming import watches
+from precoflow.versions import latest_version
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,7 +33,7 @@ def run_streaming_product_stats(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_work_path(spark, "stream-product-stats")
     result = f"{work}/result"
     _run_twice(lambda: P.start_product_stats(_table_stream(spark, data_dir, "fuel_quotes"), result, f"{work}/ckpt"))
-    return spark.read.parquet(result)
+    return latest_version(spark, result)
 
 
 def run_streaming_state_family_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +41,8 @@ def run_streaming_state_family_mean(spark: SparkSession, data_dir: str) -> DataF
     work = new_work_path(spark, "stream-family-mean")
     result = f"{work}/result"
     _run_twice(lambda: P.start_state_family_mean(_table_stream(spark, data_dir, "price_lines"), result, f"{work}/ckpt"))
-    if not P.path_exists(spark, result):
-        return spark.createDataFrame([], "key string, n bigint, mean_text string")
-    return spark.read.parquet(result)
+    found = latest_version(spark, result)
+    return spark.createDataFrame([], "key string, n bigint, mean_text string") if found is None else found
 
 
 def run_streaming_zip_expand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +71,23 @@ def run_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         _table_stream(spark, data_dir, "price_lines"), table, f"{work}/files", f"{work}/ckpt"
     ))
     return spark.read.parquet(table).select("file_name", "line_no", *PRICE_COLUMNS)
+
+
+def run_stalled_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloads that stopped growing before they finished, from folder listings as they stream in, across a restart."""
+    work = new_work_path(spark, "stalled-downloads")
+    result = f"{work}/stalled"
+    _run_twice(lambda: watches.start_stalled_watch(
+        _table_stream(spark, data_dir, "file_listings"), f"{work}/states", result, f"{work}/ckpt"
+    ))
+    return latest_version(spark, result).select("dir", "path", "stalled_since", "length")
+
+
+def run_late_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean prices from quotes as they land, with what the late ones would change, across a restart."""
+    work = new_work_path(spark, "weekly-prices")
+    sums = f"{work}/sums"
+    _run_twice(lambda: watches.start_weekly_prices(
+        _table_stream(spark, data_dir, "fuel_quotes"), sums, f"{work}/published", f"{work}/ckpt"
+    ))
+    return watches.weekly_means(latest_version(spark, sums))

@@ -18,6 +18,7 @@ from precoflow.plans.quotes import MAIN_FUELS, fuels
 from precoflow.sources.archives import expand_archives, zip_inputs
 from precoflow.session import checkpointed
 from precoflow.sources.lines import named_scan
+from precoflow.versions import write_version
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -40,10 +41,11 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 
 def _publisher(result_path: str):
-    """foreachBatch sink publishing a complete result table after each batch."""
+    """foreachBatch sink publishing a complete result table after each batch, as a new version
+    of the table at ``result_path``, so that readers always find a whole one."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        write_version(batch, result_path, batch_id)
 
     return publish
 

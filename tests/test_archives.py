@@ -233,6 +233,6 @@ def test_landed_lines_read_loose_and_zipped_files_and_name_what_is_broken(spark)
     }
 
 
-def test_a_carriage_return_at_the_very_end_belongs_to_the_line():
-    found = list(archives._landed_file_lines("in/a.csv", b"x\r\ny\r", ".csv"))
-    assert [row[3] for row in found] == ["x", "y\r"]
+def test_a_carriage_return_at_the_very_end_belongs_to_the_line(spark):
+    landed = spark.createDataFrame([("in/a.csv", b"x\r\ny\r")], "path string, content binary")
+    assert [row["line"] for row in landed_lines(landed).orderBy("line_no").collect()] == ["x", "y\r"]

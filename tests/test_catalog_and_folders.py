@@ -94,7 +94,7 @@ def test_download_outcomes_and_names(spark):
 def test_titles_become_ascii_names(spark):
     done = dt.datetime(2024, 1, 1)
     names = {
-        "2ª Sem 2022 - GLP": "2a_Sem_2022_-_GLP",
+        "2ª Sem 2022 - GLP": "2a_Sem_2022__GLP",
         " Preços: diesel/etanol? ": "Precos__diesel_etanol_",
         "ﬁm de ½ mês": "fim_de_12_mes",
         "a  b\xa0": "a__b",

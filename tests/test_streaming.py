@@ -14,6 +14,7 @@ from precoflow.plans.family_means import state_family_mean
 from precoflow.sources.archives import expand_archives
 from precoflow.sources.lines import named_scan
 from precoflow.streaming import pipelines as P
+from precoflow.versions import latest_version
 from tests.compare import diff
 
 
@@ -57,14 +58,14 @@ def test_product_stats_over_batches_and_restarts(spark, data_root, scratch):
         return [tuple(r) for r in rows]
 
     run(start())
-    published = [tuple(r) for r in spark.read.parquet(result).collect()]
+    published = [tuple(r) for r in latest_version(spark, result).collect()]
     extra, missing = diff(published, batch_stats(spark.read.parquet(*[os.path.join(landing, f"part-{i}.parquet") for i in range(2)])), digits=9)
     assert not extra and not missing
     for i, part in enumerate(parts[2:], start=2):
         land(part, landing, f"part-{i}.parquet")
     run(start())
     run(start())
-    got = [tuple(r) for r in spark.read.parquet(result).collect()]
+    got = [tuple(r) for r in latest_version(spark, result).collect()]
     quotes = spark.read.parquet(f"{data_root}/sf0.01/fuel_quotes.parquet")
     extra, missing = diff(got, batch_stats(quotes), digits=9)
     assert not extra and not missing
@@ -78,7 +79,7 @@ def test_family_mean_stream_equals_batch(spark, data_root, scratch):
         land(table.filter(pc.equal(table["file_name"], name)), landing, f"f{i}.parquet")
     schema = spark.read.parquet(f"{data_root}/sf0.01/price_lines.parquet").schema
     run(P.start_state_family_mean(P.file_stream(spark, landing, schema, files_per_batch=2), result, ckpt))
-    got = [tuple(r) for r in spark.read.parquet(result).collect()]
+    got = [tuple(r) for r in latest_version(spark, result).collect()]
     expect = state_family_mean(spark.read.parquet(f"{data_root}/sf0.01/price_lines.parquet")).collect()
     assert got == [tuple(r) for r in expect]
 
