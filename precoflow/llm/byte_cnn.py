@@ -24,9 +24,9 @@ WIDTH = 6
 HIDDEN = 16
 HALF_CHUNK = 128  # a chunk is two halves; the next one starts half a chunk later
 PIECE = 128 * HALF_CHUNK
-# Training draws at most about this many labelled texts of each class, none longer than this many bytes.
+# Training draws at most about this many labelled texts of each class; of a longer one, a piece of this many characters.
 TRAINING_TEXTS = 1500
-TRAINING_BYTES = 16_000
+TRAINING_CHARS = 16_000
 # Few texts are gone through more often, until the weights have been changed this many times.
 LEAST_STEPS = 1200
 
@@ -161,7 +161,7 @@ def is_held_out(id_col: str = "doc_id", parts: int = 5):
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int = TRAINING_TEXTS) -> tuple[list[tuple[bytes, int]], float]:
     """Labelled texts, about ``limit`` of each class at most, drawn by a hash of their
-    id among those not held out; and the log of how much likelier label 1 is
+    id among those not held out, of long ones a piece; and the log of how much likelier label 1 is
     among all of them than in the sample."""
     usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out()).select("doc_id", F.col(label).cast("int").alias("label"))
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
@@ -169,7 +169,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str = "quality",
     drawn = F.lit(False)
     for k, part in every.items():
         drawn = drawn | ((F.col("label") == k) & (F.pmod(F.xxhash64("doc_id"), F.lit(part)) == 0))
-    rows = docs.where(F.octet_length("text") <= TRAINING_BYTES).select("doc_id", "text").join(F.broadcast(usable.where(drawn)), "doc_id")
+    # A hash of the id says where a long text's piece begins.
+    length = F.char_length("text")
+    begin = F.pmod(F.xxhash64(F.lit("piece"), "doc_id"), F.greatest(length - TRAINING_CHARS, F.lit(0)) + 1).cast("int") + 1
+    pieces = docs.where("text IS NOT NULL").select("doc_id", F.substring("text", begin, F.lit(TRAINING_CHARS)).alias("text"))
+    rows = pieces.join(F.broadcast(usable.where(drawn)), "doc_id")
     sample = [(r["text"].encode(), r["label"]) for r in rows.orderBy("doc_id", "text").collect()]
     taken = [sum(1 for _, y in sample if y == k) for k in (0, 1)]
     if not all(taken):

@@ -19,15 +19,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from precoflow.llm.words import gram_hashes, minimiser_positions, texts, word_hashes
+from precoflow.operators.joins import join_small
 from precoflow.session import checkpointed
 
 MIN_WORDS = 50
 SEED_WORDS = 8
 
 
-def suffixes(docs: DataFrame, min_words: int, text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``(doc_id, at, seed, context)``: the kept suffixes of every text, by their
-    first word ``at``.
+def shared_places(docs: DataFrame, min_words: int) -> DataFrame:
+    """``(doc_id, places)``: the first words of each text's kept suffixes, as far as their first ``SEED_WORDS``
+    words start another kept suffix too. The others have nothing to be compared with."""
+    window = min_words - SEED_WORDS + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, seeds = [], []
+            for data in texts(batch.column(1)):
+                words = word_hashes(data)
+                grams = gram_hashes(words, SEED_WORDS) if len(words) >= min_words else words[:0]
+                places.append(minimiser_positions(grams, window, SEED_WORDS))
+                seeds.append(grams[places[-1]].view(np.int64))
+            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(places)), [len(p) for p in places])))
+            columns = [ids, pa.array(np.concatenate([*places, np.zeros(0, int)]), pa.int32()), pa.array(np.concatenate([*seeds, np.zeros(0, np.int64)]))]
+            yield pa.record_batch(columns, ["doc_id", "at", "seed"])
+
+    kept = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    places = checkpointed(kept.mapInArrow(run, "doc_id long, at int, seed long"))
+    often = checkpointed(places.groupBy("seed").count().where("count > 1").drop("count"))
+    return places.join(often, "seed").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+
+
+def suffixes(docs: DataFrame, min_words: int) -> DataFrame:
+    """``(doc_id, at, seed, context)``: the suffixes that start at the ``places`` of
+    ``docs(doc_id, text, places)``, by their first word ``at``.
 
     ``seed`` is a 64-bit hash of the first words. ``context`` has one byte for each
     of the ``min_words`` words from ``at`` on, then for each word before it,
@@ -38,10 +62,11 @@ def suffixes(docs: DataFrame, min_words: int, text: str = "text", id_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, places, seeds, contexts = [], [], [], []
-            for data in texts(batch.column(1)):
+            for row, data in enumerate(texts(batch.column(1))):
                 words = word_hashes(data)
-                grams = gram_hashes(words, SEED_WORDS) if len(words) >= min_words else words[:0]
-                at = minimiser_positions(grams, window, SEED_WORDS)
+                grams = gram_hashes(words, SEED_WORDS)
+                at = np.sort(np.array(batch.column(2)[row].as_py(), np.int64))
+                at = at[at < len(grams)]
                 codes = np.zeros(len(words) + window - 1 + min_words, np.uint8)
                 codes[window - 1 : window - 1 + len(words)] = (words >> np.uint64(40)) % np.uint64(255) + np.uint64(1)
                 around = np.lib.stride_tricks.sliding_window_view(codes, window - 1 + min_words)[at]
@@ -55,8 +80,7 @@ def suffixes(docs: DataFrame, min_words: int, text: str = "text", id_col: str =
             columns = [ids, pa.array(np.concatenate(places), pa.int32()), pa.array(np.concatenate(seeds)), binary.cast(pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "at", "seed", "context"])
 
-    kept = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), text)
-    return kept.mapInArrow(run, "doc_id long, at int, seed long, context binary")
+    return docs.select("doc_id", "text", "places").mapInArrow(run, "doc_id long, at int, seed long, context binary")
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -84,6 +108,12 @@ def _compare(seed, context, doc, at, pairs, min_words, spans, later) -> None:
             np.maximum.at(reach[1], rows[some], right[some])
 
 
+def _with_places(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The texts of those documents that ``listed(doc_id, places)`` names. Its numbers are sent to
+    the texts as long as they are few."""
+    return join_small(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), listed, ["doc_id"]).select("doc_id", "text", "places")
+
+
 def _stretches(docs: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
     """``(doc_id, start, stretch)``: every stretch of ``min_words`` words that holds the suffix
     seed at one of ``places(doc_id, at)``, as a 64-bit hash of its whole words."""
@@ -99,9 +129,8 @@ def _stretches(docs: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
                 ids = batch.column(0).take(pa.array(np.full(len(start), row)))
                 yield pa.record_batch([ids, pa.array(start.astype(np.int32)), pa.array(hashes[start].view(np.int64))], ["doc_id", "start", "stretch"])
 
-    listed = places.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(listed, "doc_id")
-    return held.select("doc_id", "text", "places").mapInArrow(run, "doc_id long, start int, stretch long")
+    held = _with_places(docs, places.groupBy("doc_id").agg(F.collect_set("at").alias("places")))
+    return held.mapInArrow(run, "doc_id long, start int, stretch long")
 
 
 def _neighbours(sorted_suffixes: DataFrame, min_words: int) -> DataFrame:
@@ -183,7 +212,8 @@ def _merged(spans: DataFrame, start: str, end: str) -> DataFrame:
 def _spans(docs: DataFrame, min_words: int) -> DataFrame:
     order = ["seed", "context", "doc_id", "at"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = suffixes(docs, min_words).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    held = _with_places(docs, shared_places(docs, min_words))
+    ordered = suffixes(held, min_words).repartitionByRange(parts, *order).sortWithinPartitions(*order)
     found = checkpointed(_neighbours(ordered, min_words))
     edges = found.where("context IS NOT NULL").coalesce(1).sortWithinPartitions(*order)  # two rows per partition
     found = found.unionByName(_neighbours(edges, min_words)).where("context IS NULL")
@@ -230,12 +260,14 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
 
 def cut_words(data: bytes, cuts: list[tuple[int, int]]) -> bytes:
-    """``data`` without the words of ``cuts``, each with the white space after it."""
+    """``data`` without the words of ``cuts``, each with the white space after it. Words beyond its end are ignored."""
     raw = np.frombuffer(data, np.uint8)
     blank = np.concatenate([[True], (raw == 32) | ((raw >= 9) & (raw <= 13))])
     starts = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(data))
     kept, last = [], 0
     for first, end in cuts:
+        if first >= len(starts) - 1:
+            break
         kept.append(data[last : starts[first]])
         last = starts[min(end, len(starts) - 1)]
     return b"".join([*kept, data[last:]])

@@ -301,6 +301,44 @@ def test_classifier_parts_held_out_texts(spark, data_root):
     assert (good.predicted == 1).mean() >= 0.95 and (bad.predicted == 0).mean() >= 0.7
 
 
+def test_long_texts_are_learnt_from_too(spark):
+    """Made-up texts: all good ones are longer than a training piece, all junk is short."""
+    rng = random.Random(13)
+    good, bad = [prose(rng, 4000) for _ in range(12)], [re.sub(r"\b", "$", prose(rng, 60)) for _ in range(12)]
+    assert min(map(len, good)) > byte_cnn.TRAINING_CHARS
+    docs = documents(spark, good + bad)
+    labels = spark.createDataFrame([(i, int(i < 12)) for i in range(24)], "doc_id long, quality int")
+    score = {r["doc_id"]: r["score"] for r in byte_cnn.score_quality(docs, labels).collect()}
+    assert min(score[i] for i in range(12)) > 0.5 > max(score[i] for i in range(12, 24))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_repeated_passages_cover_what_comparing_all_windows_finds(spark, data_root, folder):
+    docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text").where("doc_id IS NOT NULL")
+    places = defaultdict(list)
+    for doc, text in docs.collect():
+        split = WORD.findall(text or "")
+        for i in range(len(split) - 49):
+            places[hash(tuple(split[i : i + 50]))].append((doc, i))
+    want = set()
+    for found in places.values():
+        (low, first), (high, last) = min(found), max(found)
+        for doc, i in found if low != high or last - first >= 50 else ():
+            if low != high or i - first >= 50 or last - i >= 50:
+                want |= {(doc, k) for k in range(i, i + 50)}
+    spans = sparse_suffix.repeated_passages(docs).collect()
+    got = {(r["doc_id"], k) for r in spans for k in range(r["first_word"], r["end_word"])}
+    assert len(got & want) >= 0.98 * len(want) > 1000 and len(got - want) <= 0.01 * len(want)
+
+
+def test_texts_that_share_an_id_are_cut_without_harm(spark):
+    rng = random.Random(14)
+    shared = prose(rng, 60)
+    docs = documents(spark, [shared, f"{prose(rng, 200)} {shared}", "short"])
+    docs = docs.withColumn("doc_id", F.least("doc_id", F.lit(1)))
+    assert {r["text"] for r in sparse_suffix.drop_repeated_passages(docs).collect()} >= {shared, "short"}
+
+
 def test_pipeline_packs_what_every_stage_keeps(spark, docs, texts, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     docs.limit(0).select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch}/labels.parquet")
