@@ -86,19 +86,22 @@ def judge_urls(
     rows = rows.select("*", host.alias("host"), path.alias("path"))
     rows = rows.withColumn("rule", matching_rule([*allow, *block], F.col("host"), F.col("path")))
     rows = rows.withColumn("label", F.when(F.col("rule").isNotNull(), F.col("rule").isin(list(allow)).cast("double")))
-    rows = checkpointed(rows)
+    rows = checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
     listed = rows.where("label IS NOT NULL")
-    n, low, high = listed.agg(F.count(F.lit(1)), F.min("label"), F.max("label")).first()
-    if low == high:
-        score = F.lit(1.0 if low is None else low)
+    counts = {r["label"]: r["count"] for r in listed.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        score = F.lit(next(iter(counts), 1.0))
         judged = rows.withColumn("score", F.when(F.col("label").isNull(), score))
     else:
-        part = max(1, -(-n // training_rows))
-        sample = checkpointed(lexical_features(listed.where(F.pmod(F.xxhash64("url"), F.lit(part)) == 0)))
+        # Half of the training rows from each label at most; each stands for all those it was drawn from.
+        part = {label: max(1, -(-2 * n // training_rows)) for label, n in counts.items()}
+        weight = F.when(F.col("label") == 1, part[1.0]).otherwise(part[0.0])
+        drawn = listed.withColumn("weight", weight.cast("double")).where(F.pmod(F.xxhash64("row"), weight) == 0)
+        sample = checkpointed(lexical_features(drawn))
         labelled = listed.withColumn("suffix", F.substring_index("host", ".", -2))
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        trees = GBTClassifier(maxIter=20, maxDepth=4, seed=1).fit(
-            vectors.transform(_with_suffix_statistics(sample, labelled)).select("features", "label")
+        trees = GBTClassifier(maxIter=20, maxDepth=4, seed=1, weightCol="weight").fit(
+            vectors.transform(_with_suffix_statistics(sample, labelled)).select("features", "label", "weight")
         )
         others = _with_suffix_statistics(lexical_features(rows.where("label IS NULL")), labelled)
         scored = trees.transform(vectors.transform(others)).withColumn("score", vector_to_array("probability")[1])

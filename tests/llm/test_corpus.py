@@ -261,6 +261,12 @@ def test_suffixes_are_counted_over_all_labelled_addresses(spark, monkeypatch):
     assert counted == [200, 200]
 
 
+def test_few_addresses_repeated_often_are_learnt_from(spark):
+    urls = ["http://a.com/x", "http://b.net/y", "http://c.org/z"] * 300
+    got = url_filter.judge_urls(spark.createDataFrame([(1, u) for u in urls], "page_id long, url string"), ["com/"], ["net/"], training_rows=20)
+    assert got.groupBy("host", "verdict").count().count() == 3 and got.count() == 900
+
+
 def test_few_words_over_and_over_are_faulted_at_any_length(spark):
     """Made-up junk drawn from twenty words, and prose."""
     rng = random.Random(12)
