@@ -160,18 +160,31 @@ def test_a_long_insertion_does_not_hide_the_passage_after_it(spark):
     assert found["similarity"] == 79 / 80
 
 
-@pytest.mark.parametrize("crowded", [3, 150])
-def test_a_passage_is_found_though_others_hold_every_part_of_it(spark, monkeypatch, crowded):
+@pytest.mark.parametrize("part", [6, 4000])
+def test_a_passage_is_found_though_others_hold_every_part_of_it(spark, monkeypatch, part):
     rng = random.Random(9)
     shared = prose(rng, 60).split()
     parts = [f"{prose(rng, 30)} {' '.join(shared[i : i + 30])} {prose(rng, 30)}" for i in (0, 10, 20, 30) for _ in range(8)]
     whole = [f"{prose(rng, 30)} {' '.join(shared)} {prose(rng, 30)}" for _ in range(2)]
-    monkeypatch.setattr(chaining, "CROWDED", crowded)
-    monkeypatch.setattr(chaining, "CROWD_PART", 2 * crowded)
+    monkeypatch.setattr(chaining, "CROWD_PART", part)
     found = chaining.fuzzy_passages(documents(spark, [*parts[::2], whole[0], *parts[1::2], whole[1]])).collect()
     assert [(r["other_id"], r["doc_id"]) for r in found] == [(16, 33)]
 
 
+@pytest.mark.parametrize("part", [6, 4000])
+def test_copies_in_other_surroundings_are_linked_with_the_earliest(spark, monkeypatch, part):
+    rng = random.Random(12)
+    shared = prose(rng, 60)
+    copies = [f"{prose(rng, 70)} {shared} {prose(rng, 70)}" for _ in range(40)]
+    monkeypatch.setattr(chaining, "CROWD_PART", part)
+    found = {(r["other_id"], r["doc_id"]) for r in chaining.fuzzy_passages(documents(spark, copies)).collect()}
+    group = list(range(len(copies)))
+    for a, b in sorted(found):
+        group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert set(group) == {0}
+    assert len(found) < 3 * len(copies) or part == 6
+
+
 def test_every_place_of_a_shared_passage_is_found(spark):
     rng = random.Random(10)
     shared = prose(rng, 60)
