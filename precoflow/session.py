@@ -45,3 +45,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     does not force a recomputation from the input."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder as a compressed Parquet table and read back.
+
+    Like ``checkpointed``, but smaller on disk, and later steps read only the columns they use."""
+    path = new_work_path(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
