@@ -27,6 +27,8 @@ PASSES_GOOD = 0.99
 FAULTS_BAD = 0.3
 # The share of good texts expected before any vote is seen.
 MOSTLY_GOOD = 0.9
+# How much these two expectations count against the votes of all texts.
+PRIOR_WEIGHT = 0.1
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_distinct_words"]
 
 
@@ -91,22 +93,23 @@ def estimate_posteriors(votes: np.ndarray, times: np.ndarray, rounds: int = 200)
     its texts are good; and each rule's accuracy on good and on bad texts.
 
     An abstention says nothing about the text. Each rule looks for one kind of fault, so
-    it may pass most bad texts but is written to fault few good ones. Priors as heavy
-    as the texts themselves hold that accuracy near ``PASSES_GOOD`` and the share of
-    good texts near ``MOSTLY_GOOD``, which tells the good texts from the bad.
+    it may pass most bad texts but is written to fault few good ones. Priors that weigh a tenth
+    of the texts start that accuracy at ``PASSES_GOOD`` and the share of
+    good texts at ``MOSTLY_GOOD``, which tells the good texts from the bad.
     Everything else follows from the votes."""
     right = np.tile([PASSES_GOOD, FAULTS_BAD], (votes.shape[1], 1))
     good, cast, total = MOSTLY_GOOD, votes >= 0, times.sum()
+    prior = PRIOR_WEIGHT * total
     for _ in range(rounds):
         on_good = np.where(votes == 1, right[:, 0], 1 - right[:, 0])
         on_bad = np.where(votes == 0, right[:, 1], 1 - right[:, 1])
         odds = np.log(good) - np.log(1 - good) + np.where(cast, np.log(on_good) - np.log(on_bad), 0).sum(axis=1)
         posterior = 1 / (1 + np.exp(-odds))
         on_side = posterior * times, (1 - posterior) * times
-        right[:, 0] = (on_side[0] @ (votes == 1) + PASSES_GOOD * total) / (on_side[0] @ cast + total + 1e-9)
+        right[:, 0] = (on_side[0] @ (votes == 1) + PASSES_GOOD * prior) / (on_side[0] @ cast + prior + 1e-9)
         right[:, 1] = (on_side[1] @ (votes == 0) + 10 * FAULTS_BAD) / (on_side[1] @ cast + 10)
         right = np.clip(right, 0.001, 0.999)
-        good = np.clip((on_side[0].sum() + MOSTLY_GOOD * total) / (2 * total), 0.01, 0.99) if total else MOSTLY_GOOD
+        good = np.clip((on_side[0].sum() + MOSTLY_GOOD * prior) / (total + prior), 0.01, 0.99) if total else MOSTLY_GOOD
     return posterior, right
 
 

@@ -301,6 +301,16 @@ def test_estimated_rules_part_good_from_bad():
     assert ((posterior[which.ravel()] >= 0.5) == good).mean() > best - 0.03
 
 
+def test_a_rule_that_is_often_wrong_is_found_out():
+    """Invented votes of five rules; the first faults three good texts in ten."""
+    rng = np.random.default_rng(2)
+    good = rng.random(20000) < 0.9
+    passes = np.where(good[:, None], [0.7, 0.98, 0.98, 0.98, 0.98], [0.3, 0.2, 0.2, 0.2, 0.2])
+    votes, times = np.unique((rng.random(passes.shape) < passes).astype(int), axis=0, return_counts=True)
+    _, right = quality_rules.estimate_posteriors(votes, times.astype(float))
+    assert abs(right[0, 0] - 0.7) < 0.05 and (right[1:, 0] > 0.95).all()
+
+
 def test_classifier_learns_and_scores_whole_texts():
     rng = random.Random(2)
     good = [prose(rng, 80).encode() for _ in range(80)]
