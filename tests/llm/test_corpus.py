@@ -185,6 +185,15 @@ def test_copies_in_other_surroundings_are_linked_with_the_earliest(spark, monkey
     assert len(found) < 3 * len(copies) or part == 6
 
 
+@pytest.mark.parametrize("part", [6, 4000])
+def test_a_short_line_in_many_documents_leads_to_no_comparison(spark, monkeypatch, part):
+    rng = random.Random(13)
+    line = prose(rng, 35)
+    monkeypatch.setattr(chaining, "CROWD_PART", part)
+    blocks = chaining.coded_blocks(documents(spark, [f"{prose(rng, 70)} {line} {prose(rng, 70)}" for _ in range(30)]), 63)
+    assert chaining.seed_matches(blocks, 63, 50, 19).count() == 0
+
+
 def test_every_place_of_a_shared_passage_is_found(spark):
     rng = random.Random(10)
     shared = prose(rng, 60)
