@@ -89,6 +89,15 @@ def test_stations_equal_comparing_all_forms(spark):
     assert 3 < len(set(root)) < len(labels) - 20
 
 
+def test_matching_stations_broadcasts_no_table_that_grows_with_the_forms(spark):
+    rows = [(i, "SP/ITU", f"POSTO {i % 7}") for i in range(50)]
+    labels = spark.createDataFrame(rows, "id long, area string, label string")
+    forms = labels.selectExpr("id AS form_id", "timestamp '2024-01-01' AS filed_at", "label AS station", "'' AS street", "'' AS street_no", "'Itu' AS city", "'SP' AS state")
+    for found in (stations.close_labels(labels), stations.match_stations(forms)):
+        assert found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def notice_rows(spark, path):
     rows = {r.notice_id: r for r in spark.read.parquet(f"{path}/price_notices.parquet").collect()}
     found = []
