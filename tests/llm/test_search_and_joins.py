@@ -149,6 +149,25 @@ def test_groups_equal_comparing_all_pairs(spark, percent):
     assert len({c for _, c in want.values()}) < len(docs) - 60
 
 
+def test_a_group_is_not_counted_against_single_documents_nearby(spark, monkeypatch):
+    """Made-up texts: many copies of one with a word changed, and a few with too many words changed to be linked."""
+    rng = random.Random(4)
+    whole, counted = [f"w{i}" for i in range(300)], []
+
+    def changed(n):
+        words = list(whole)
+        for at in rng.sample(range(0, 300, 15), n):
+            words[at] = f"n{at}"
+        return " ".join(words)
+
+    docs = list(enumerate([" ".join(whole), *(changed(1) for _ in range(40)), *(changed(7) for _ in range(5))]))
+    groups_met = shingle_join._groups_met
+    monkeypatch.setattr(shingle_join, "_groups_met", lambda *tables: counted.append(groups_met(*tables)) or counted[-1])
+    got = shingle_join.similar_documents(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in got} == plain_components(docs, 90)
+    assert counted[0].count() <= 5
+
+
 def test_equal_texts_without_an_id_join_their_group(spark):
     docs = [(None, "a b c d"), (7, "a b c d"), (7, "a b c d"), (7, "e f g h"), (None, "x")]
     got = shingle_join.similar_documents(spark.createDataFrame(docs, SCHEMA)).collect()
