@@ -185,6 +185,20 @@ def test_copies_in_other_surroundings_are_linked_with_the_earliest(spark, monkey
     assert len(found) < 3 * len(copies) or part == 6
 
 
+@pytest.mark.parametrize("part", [25, 4000])
+def test_differing_copies_are_linked_without_pairing_each_two(spark, monkeypatch, part):
+    rng = random.Random(14)
+    shared = prose(rng, 120).split()
+    copies = [" ".join(prose(rng, 1) if rng.random() < 0.07 else w for w in shared) for _ in range(60)]
+    monkeypatch.setattr(chaining, "CROWD_PART", part)
+    found = {(r["other_id"], r["doc_id"]) for r in chaining.fuzzy_passages(documents(spark, copies)).collect()}
+    group = list(range(len(copies)))
+    for a, b in sorted(found):
+        group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert set(group) == {0}
+    assert len(found) < 8 * len(copies)  # each two would be 1,770
+
+
 @pytest.mark.parametrize("part", [6, 4000])
 def test_a_short_line_in_many_documents_leads_to_no_comparison(spark, monkeypatch, part):
     rng = random.Random(13)
