repeated_quote_rows: group rows by a digest of the texts not returned

Symptom: Counting repeated price rows spilled to disk, because every task held its rows with all 18 columns in memory.
Evidence: On 20.8 million quotes (0.55 GB, four cores, 2 GB heap) 2,876 MB were spilled and 1,963 MB shuffled; on 2.6 million quotes nothing was spilled, 498 MB were shuffled and the largest task held 168 MB.
Fix: Texts that are compared but not returned are grouped by one SHA-256 digest of 32 bytes, written so that nulls, empty texts and shifted texts stay apart.
Effect: at 1 GB of input CPU 699 -> 407 s, shuffle 4.08 -> 2.17 GB, spill 1.69 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 49 -> 26 s, peak JVM execution memory of a task 885 -> 638 MB; at 6 GB of input CPU 2823 -> 1727 s, shuffle 24.80 -> 13.06 GB, spill 10.63 -> 0.00 GB, read 4.44 -> 4.44 GB, longest task 73 -> 37 s, peak JVM execution memory of a task 1409 -> 772 MB; with hot keys, at 1 GB of input CPU 664 -> 440 s, shuffle 4.14 -> 2.18 GB, spill 1.93 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 885 -> 638 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precoflow.functions.prices import collection_date, currency_price, plain_price
@@ -36,12 +36,23 @@ def arrival_manifest(quotes: DataFrame) -> DataFrame:
     )
 
 
+def text_digest(columns: list[str]) -> Column:
+    """The SHA-256 digest of several text columns, in 32 bytes. Every text is written with its length
+    and a null as a dash, so no two different rows are written alike."""
+    written = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*written), 256))
+
+
 def repeated_quote_rows(quotes: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (null equal to null), with their size."""
-    copies = quotes.groupBy(*quotes.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return copies.where(F.col("copies") >= 2).select(
-        "source_file", "station_tax_id", "product", "collected_on", "price_raw", "copies"
-    )
+    """Groups of rows equal in every column (null equal to null), with their size.
+
+    Nearly every row is a group of its own, and each task holds its groups, so they are kept narrow:
+    texts that are compared but not returned are grouped by their digest."""
+    shown = ["source_file", "station_tax_id", "product", "collected_on", "price_raw"]
+    texts = [c for c, kind in quotes.dtypes if kind == "string" and c not in shown]
+    others = [c for c in quotes.columns if c not in shown and c not in texts]
+    copies = quotes.groupBy(*shown, *others, text_digest(texts).alias("texts")).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.where(F.col("copies") >= 2).select(*shown, "copies")
 
 
 def run_unparseable_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Physical plans: filters reach the scan, columns are pruned, reports stay
 in the JVM, and top-k does not sort everything."""
 
-from precoflow.plans import family_means, reports
+import re
+
+from precoflow.plans import audits, family_means, reports
 
 
 def plan(df):
@@ -71,3 +73,16 @@ def test_report_suite_scans_the_quotes_once(spark, data_root):
 def test_a_huge_count_does_not_end_the_merge(spark):
     lines = spark.createDataFrame([(1, "a\t6.0\t9223372036854775807"), (1, "a\t3.0\t5"), (2, "b\t9\t2")], "task_id bigint, line string")
     assert sorted(map(tuple, family_means.merge_partial_lines(lines).collect())) == [("a", "0.00"), ("b", "4.50")]
+
+
+def test_repeated_rows_are_grouped_without_the_texts_they_do_not_return(spark):
+    """Rows that differ only in a null, an empty text or a text's place are no copies."""
+    columns = ["source_file", "station_tax_id", "product", "collected_on", "price_raw", "street", "district"]
+    shown = ("a.csv", None, "ETANOL", "01/02/2024", "3,99")
+    places = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("xy", "z"), ("x", "yz"), (None, None), ("1:x", ""), ("", "1:x")]
+    rows = [(*shown, *p, at) for p in places for at in (1, 2)] + [(*shown, *p, 1) for p in places[:2] for _ in range(2)] + [(*shown, "x", "", 2)]
+    found = audits.repeated_quote_rows(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns) + ", landed_at long"))
+    assert sorted(r.copies for r in found.collect()) == [2, 3, 3]
+    assert {tuple(r)[:5] for r in found.collect()} == {shown}
+    exchange = re.search(r"Exchange hashpartitioning\((.*?)\), ENSURE", plan(found))[1]
+    assert "source_file" in exchange and "street" not in exchange and "district" not in exchange
