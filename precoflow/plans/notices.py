@@ -27,14 +27,16 @@ _MICROS_PER_DAY = 86_400_000_000
 
 def price_notices(notices: DataFrame) -> DataFrame:
     """Each notice once, with place and fuel in upper case without outer white space. Notices without a
-    price above 0, a place, a fuel or a station are left out."""
+    price above 0, a place, a fuel or a station are left out.
+
+    Copies of a notice are equal, so they are found among one station's notices for one fuel. The
+    rows come out together by station and fuel, and windows over these need no further shuffle."""
     plain = {c: F.upper(strip_outer_whitespace(c)) for c in ("state", "city", "product")}
-    rows = notices.dropDuplicates(["notice_id"]).withColumns(plain)
+    rows = notices.withColumns(plain).where((F.col("price") > 0) & ~F.isnan("price"))
     filled = [F.col(c) != "" for c in ("state", "city", "product")] + [strip_outer_whitespace("station_tax_id") != ""]
-    rows = rows.where((F.col("price") > 0) & ~F.isnan("price"))
     for condition in filled:
         rows = rows.where(condition)
-    return rows
+    return rows.repartition("station_tax_id", "product").dropDuplicates(["station_tax_id", "product", "notice_id"])
 
 
 def price_leaders(notices: DataFrame, gap_days: int = WAVE_GAP_DAYS) -> DataFrame:
@@ -43,23 +45,24 @@ def price_leaders(notices: DataFrame, gap_days: int = WAVE_GAP_DAYS) -> DataFram
 
     A wave is a run of rises, or of falls, of one fuel in one city, each at most ``gap_days`` after the
     one before, in which two stations or more take part; stations that move first together all
-    lead. Waves are parted on a table of days, so a big city's changes are never sorted in one task."""
+    lead. Waves are parted on a table of days, so a big city's changes are never sorted in one task.
+    That table grows with the notices, so it is merged with the changes and never broadcast."""
     station = Window.partitionBy("station_tax_id", "product").orderBy("sent_at", "notice_id")
     moves = price_notices(notices).withColumn("change", F.signum(F.col("price") - F.lag("price").over(station))).where("change != 0")
     market = ["state", "city", "product", "change"]
     at = F.unix_micros("sent_at")
     moves = checkpointed(moves.select(*market, "station_tax_id", at.alias("at"), F.floor(at / _MICROS_PER_DAY).alias("day")))
-    days = moves.groupBy(*market, "day").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    days = moves.groupBy(*market, "day").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("moves"))
     by_day = Window.partitionBy(*market).orderBy("day")
     begins = F.coalesce(F.col("first") - F.lag("last").over(by_day) > gap_days * _MICROS_PER_DAY, F.lit(True))
-    days = days.withColumn("begins", begins.cast("int")).withColumn("wave", F.sum("begins").over(by_day))
-    own = join_small(moves, days.select(*market, "day", "wave"), [*market, "day"])
-    own = checkpointed(own.groupBy(*market, "wave", "station_tax_id").agg(F.min("at").alias("at")))
-    waves = own.groupBy(*market, "wave").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("stations")).where("stations > 1")
-    part = join_small(own, waves, [*market, "wave"])
-    return part.groupBy("state", "city", "product", "station_tax_id").agg(
-        F.count(F.lit(1)).alias("waves"), F.count_if(F.col("at") == F.col("first")).alias("led"),
-        (F.avg(F.col("at") - F.col("first")) / 3_600_000_000).alias("mean_lag_hours"),
+    days = days.withColumn("begins", begins).withColumn("began", F.max(F.when(F.col("begins"), F.col("first"))).over(by_day))
+    days = days.select(*market, "day", "began", F.sum("moves").over(Window.partitionBy(*market, "began")).alias("all_moves"))
+    part = join_small(moves.hint("merge"), days, [*market, "day"], max_rows=0)
+    own = part.groupBy(*market, "began", "all_moves", "station_tax_id").agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("moves"))
+    # A station that made all moves of a wave was alone in it.
+    return own.where("moves < all_moves").groupBy("state", "city", "product", "station_tax_id").agg(
+        F.count(F.lit(1)).alias("waves"), F.count_if(F.col("at") == F.col("began")).alias("led"),
+        (F.avg(F.col("at") - F.col("began")) / 3_600_000_000).alias("mean_lag_hours"),
     )
 
 

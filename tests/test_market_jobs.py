@@ -10,6 +10,8 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from precoflow.plans import layouts, levels, notices, price_sketches, stations, totals
 from precoflow.sources.lines import PRICE_HEADER_LABELS
@@ -129,6 +131,28 @@ def test_leaders_equal_following_every_wave(spark, data_root, folder):
     assert len(want) > 100 and not differing(keyed(notices.run_price_leaders(spark, f"{data_root}/{folder}"), 4), want)
 
 
+def test_leaders_of_few_notices_are_found_without_a_broadcast_and_in_one_shuffle_by_station(spark):
+    """The notices are made up: copies, blank and unusable ones, a wave of one station and two that start together."""
+    day = dt.datetime(2024, 1, 1)
+    rows, prices = [], [(0, "A", 5.0), (0, "B", 5.0), (0, "C", 5.0), (10, "A", 6.0), (10, "B", 6.0), (13, "C", 6.0), (16.5, "A", 7.0), (20, "C", 5.5), (21, "A", 6.5)]
+    for number, (after, station, price) in enumerate(prices):
+        rows.append((number, day + dt.timedelta(days=after), "sp", " Itu ", station, "Etanol", price))
+    rows += rows[3:5] + [(90 + i, day + dt.timedelta(days=12), *r) for i, r in enumerate([
+        (None, "ITU", "A", "ETANOL", 9.0), ("SP", " ", "A", "ETANOL", 9.0), ("SP", "ITU", None, "ETANOL", 9.0), ("SP", "ITU", "A", None, 9.0),
+        ("SP", "ITU", "A", "ETANOL", None), ("SP", "ITU", "A", "ETANOL", 0.0), ("SP", "ITU", "A", "ETANOL", float("nan")),
+    ])]
+    schema = "notice_id long, sent_at timestamp, state string, city string, station_tax_id string, product string, price double"
+    table = spark.createDataFrame(rows, schema)
+    found = notices.price_leaders(table)
+    market = ("SP", "ITU", "ETANOL")
+    assert keyed(found, 4) == {(*market, "A"): (2, 1, 12.0), (*market, "B"): (1, 1, 0.0), (*market, "C"): (2, 1, 36.0)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert notices.price_leaders(table.limit(0)).count() == 0
+    earlier = F.lag("price").over(Window.partitionBy("station_tax_id", "product").orderBy("sent_at"))
+    plan = notices.price_notices(table).withColumn("earlier", earlier)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 @FOLDERS
 def test_regions_equal_correlating_all_cities(spark, data_root, folder):
     seen = defaultdict(lambda: defaultdict(dict))
