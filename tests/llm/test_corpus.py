@@ -139,6 +139,12 @@ def test_close_links_connect_what_comparing_all_pairs_does(spark, crowded, dista
     assert groups(map(tuple, simhash.close_links(prints, distance, crowded=crowded).collect())) == groups(near)
 
 
+def test_only_the_lower_of_two_close_values_looks_up_the_other(spark):
+    prints = spark.createDataFrame([(1, 5 << 32 | 7), (2, 4 << 32 | 5), (3, -1), (4, -2 - (1 << 40)), (5, 0)], "id long, fingerprint long")
+    assert sorted(map(tuple, simhash.close_links(prints, 2).collect())) == [(2, 1), (4, 3)]
+    assert simhash.close_links(prints.limit(0), 2).count() == 0
+
+
 def test_repeated_and_fuzzy_passages_are_found_and_others_left_alone(docs):
     spans = {(r["doc_id"], r["first_word"], r["end_word"]) for r in sparse_suffix.repeated_passages(docs).collect()}
     touched = {s[0] for s in spans}
